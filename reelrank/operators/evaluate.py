@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import fixed_decimals
+from reelrank.functions.text import with_fixed_decimals
 from reelrank.operators.split import TRAIN_VALIDATION, split_key
 
 
@@ -30,9 +30,9 @@ def rmse_gate(rmse_row: DataFrame, threshold: float = 1.2) -> DataFrame:
 
     A null RMSE fails. The gate reports; it does not raise.
     """
-    return rmse_row.select(
+    return with_fixed_decimals(rmse_row, "rmse", "rmse_text", 4).select(
         "rmse",
-        fixed_decimals(F.col("rmse"), 4).alias("rmse_text"),
+        "rmse_text",
         F.lit(float(threshold)).alias("threshold"),
         F.coalesce(F.col("rmse") < F.lit(float(threshold)), F.lit(False)).alias("passed"),
     )
