@@ -235,3 +235,4 @@ def grid_search(
 
 
 GRID_SCHEMA = "rank int, reg_param double, max_iter int, rmse_validation double, n_scored bigint, is_best boolean"
+GRID_SCHEMA_COLUMNS = ["rank", "reg_param", "max_iter", "rmse_validation", "n_scored", "is_best"]
