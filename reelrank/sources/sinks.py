@@ -30,17 +30,18 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
+        return conf_dir
     found = sc.getCheckpointDir()
     if found:
         return found
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir() or conf_dir
     if sc.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="reelrank-")
         sc.setCheckpointDir(local)
-        return sc.getCheckpointDir() or local
+        return local
     raise RuntimeError(
         "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
     )
