@@ -63,7 +63,7 @@ def with_fixed_decimals(df: DataFrame, value: str, out: str, places: int) -> Dat
     scale = F.lit(10**places).cast("decimal(38,0)")
     tmp = [f"_fd{i}_{out}" for i in range(4)]
     v = F.col(value).cast("double")
-    ok = v.isNotNull() & (v >= 0) & ~F.isnan(v) & (v < F.lit(2.0**52))
+    ok = v.isNotNull() & (v >= 0) & ~F.isnan(v) & (v < F.lit(min(2.0**52, 9.0e18 / 10**places)))
     # z = 53 - floor(log2(v)) makes v * 2**z an integer below 2**55, even if
     # log2 is off by one near a power of two.
     z = (F.lit(53) - F.floor(F.log2(F.greatest(v, F.lit(1e-9))))).cast("int")
@@ -71,7 +71,7 @@ def with_fixed_decimals(df: DataFrame, value: str, out: str, places: int) -> Dat
     m = (v * F.pow(F.lit(2.0), F.col(tmp[0]))).cast("decimal(38,0)")
     staged = staged.withColumn(tmp[1], m * scale).withColumn(tmp[2], _pow2(F.col(tmp[0])))
     num, den = F.col(tmp[1]), F.col(tmp[2])
-    staged = staged.withColumn(tmp[3], F.floor(num / den).cast("decimal(38,0)"))
+    staged = staged.withColumn(tmp[3], F.expr(f"CAST({tmp[1]} div {tmp[2]} AS DECIMAL(38,0))"))
     n0 = F.col(tmp[3])
     twice_rem = (num - n0 * den) * F.lit(2)
     up = (twice_rem > den) | ((twice_rem == den) & (n0 % 2 == 1))

@@ -49,7 +49,6 @@ def exact_quantiles(
         return [None for _ in probs]
     # Per target: [rank still to find inside [lo, hi], lo, hi]
     targets = [[target_rank(p, n), stats["lo"], stats["hi"]] for p in probs]
-    v_dec = F.col("v").cast("decimal(38,0)")
     while True:
         open_ranges = sorted({(t[1], t[2]) for t in targets if t[1] < t[2]})
         if not open_ranges:
@@ -61,8 +60,8 @@ def exact_quantiles(
         for idx in reversed(range(len(open_ranges))):
             r = open_ranges[idx]
             inside = F.col("v").between(F.lit(r[0]), F.lit(r[1]))
-            offset = v_dec - F.lit(r[0]).cast("decimal(38,0)")
-            b = F.floor(offset / F.lit(steps[r]).cast("decimal(38,0)")).cast("bigint")
+            # Exact integral division; the offset may exceed the BIGINT range.
+            b = F.expr(f"(CAST(v AS DECIMAL(20,0)) - CAST({int(r[0])} AS DECIMAL(20,0))) div {int(steps[r])}")
             label = F.when(inside, F.lit(idx)).otherwise(label)
             bucket = F.when(inside, b).otherwise(bucket)
         hist = (
