@@ -1,9 +1,10 @@
 """Model jobs: ALS fits, scoring, top-K lists, tuning runs and their reports.
 
 Fits are eager (MLlib trains when asked); everything downstream of a model
-stays a lazy plan until a job writes it. Splits used by several fits are
-persisted for the job and released at the end, and long fits checkpoint
-their factors into the session's shared checkpoint folder.
+stays a lazy plan until a job writes it. Each job writes its time splits
+once into its run folder (partitioned by split) and reads them back, and
+long fits checkpoint their factors into the session's shared checkpoint
+folder, so a lost executor never sends a job back to the raw log.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import datetime as _dt
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from reelrank.operators import evaluate as E
 from reelrank.operators import split as S
 from reelrank.plans.cleaning import clean_movies_at, clean_ratings_at
 from reelrank.plans.evaluation import export_recommendations_job
-from reelrank.plans.splitting import splits_at
 from reelrank.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -35,10 +34,18 @@ RMSE_GATE = 1.2
 DATA_SOURCE = "ratings"
 
 
-def _persisted_splits(spark: SparkSession, root: str, approx: bool = False) -> DataFrame:
+def prepared_splits(spark: SparkSession, root: str, out_dir: str, approx: bool = False) -> DataFrame:
+    """Clean ratings labelled by time, written once under ``out_dir`` and read back.
+
+    The written table cuts the lineage (a lost executor does not recompute
+    the deduplication and cutoffs) and is partitioned by ``split``, so each
+    fit or score reads only its own split's files. ``approx`` uses the
+    one-pass approximate cutoffs meant for very large inputs.
+    """
     ratings = clean_ratings_at(spark, root)
     splits = S.temporal_split_approx(ratings, 0.001) if approx else S.temporal_split(ratings)
-    return splits.persist(StorageLevel.MEMORY_AND_DISK)
+    path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"])
+    return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
 
 
 def _train(splits: DataFrame) -> DataFrame:
@@ -62,7 +69,8 @@ def _train_val(splits: DataFrame) -> DataFrame:
 
 def fit_als(spark: SparkSession, root: str) -> DataFrame:
     """Factors of ALS (rank 10, regParam 0.1, 10 iterations) fitted on the train split."""
-    model = A.fit_als(_train(splits_at(spark, root)), A.AlsParams(10, 0.1, 10))
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, "fit_als"))
+    model = A.fit_als(_train(splits), A.AlsParams(10, 0.1, 10))
     return A.factor_table(model)
 
 
@@ -70,13 +78,14 @@ def fit_als_checkpointed(spark: SparkSession, root: str) -> DataFrame:
     """Rank-100 ALS on train + validation, lineage cut by a checkpoint every 10 iterations."""
     checkpoint_dir = sinks.shared_dir(spark)
     log.info("checkpointing ALS factors under %s", checkpoint_dir)
-    model = A.fit_als(_train_val(splits_at(spark, root)), A.HIGH_RANK_PARAMS, checkpoint_interval=10)
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, "fit_als_checkpointed"))
+    model = A.fit_als(_train_val(splits), A.HIGH_RANK_PARAMS, checkpoint_interval=10)
     return A.factor_table(model)
 
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Test pairs scored by an ALS model fitted on train; cold pairs dropped and counted."""
-    splits = splits_at(spark, root)
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, "predict_ratings"))
     model = A.fit_als(_train(splits), A.AlsParams(10, 0.1, 10))
     test = _test(splits).select("user_id", "item_id", "rating", "ts")
     counts = A.scoring_counts(model, test).first()
@@ -95,12 +104,9 @@ def grid_search_job(spark: SparkSession, splits: DataFrame, out_dir: str | None,
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Eight ALS settings fitted on train and scored on validation; the lowest RMSE wins."""
-    splits = _persisted_splits(spark, root)
-    try:
-        grid, _ = grid_search_job(spark, splits, sinks.new_run_dir(spark, "grid_search"))
-        return grid
-    finally:
-        splits.unpersist()
+    run_dir = sinks.new_run_dir(spark, "grid_search")
+    grid, _ = grid_search_job(spark, prepared_splits(spark, root, run_dir), run_dir)
+    return grid
 
 
 def choose_params(
@@ -153,11 +159,8 @@ TUNE_FROM_PRIOR_SCHEMA = (
 
 def tune_from_prior(spark: SparkSession, root: str) -> DataFrame:
     """Keep the known prior (40, 0.1, 10) if its validation RMSE is within 0.03 of 0.902036, else search."""
-    splits = _persisted_splits(spark, root)
-    try:
-        c = choose_params(spark, splits, sinks.new_run_dir(spark, "tune_from_prior"))
-    finally:
-        splits.unpersist()
+    run_dir = sinks.new_run_dir(spark, "tune_from_prior")
+    c = choose_params(spark, prepared_splits(spark, root, run_dir), run_dir)
     p = c["params"]
     row = (c["used_prior"], c["grid_ran"], p.rank, float(p.reg_param), p.max_iter, c["rmse_prior"], c["rmse_chosen"], c["bar"])
     return spark.createDataFrame([row], TUNE_FROM_PRIOR_SCHEMA)
@@ -177,30 +180,26 @@ REFIT_SCHEMA = "rank int, reg_param double, max_iter int, n_test bigint, n_score
 
 def refit_and_test(spark: SparkSession, root: str) -> DataFrame:
     """Refit (40, 0.1, 10) on train + validation and score the test ratings."""
-    splits = _persisted_splits(spark, root)
-    try:
-        p = A.PRIOR_PARAMS
-        _, s = refit_and_score(splits, p)
-    finally:
-        splits.unpersist()
+    p = A.PRIOR_PARAMS
+    _, s = refit_and_score(prepared_splits(spark, root, sinks.new_run_dir(spark, "refit_and_test")), p)
     return spark.createDataFrame([(p.rank, p.reg_param, p.max_iter, s["n_test"], s["n_scored"], s["rmse_test"])], REFIT_SCHEMA)
 
 
-def _refit_model(spark: SparkSession, root: str) -> tuple[ALSModel, DataFrame]:
-    splits = splits_at(spark, root)
+def _refit_model(spark: SparkSession, root: str, job: str) -> tuple[ALSModel, DataFrame]:
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, job))
     model = A.fit_als(_train_val(splits), A.PRIOR_PARAMS)
     return model, splits
 
 
 def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 movies for every evaluation user from the refitted model, as nested lists."""
-    model, splits = _refit_model(spark, root)
+    model, splits = _refit_model(spark, root, "recommend_for_users")
     return A.recommend_for_users(model, E.evaluation_users(splits), k=10)
 
 
 def recommend_unseen(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 movies per evaluation user that the user has not rated in train + validation."""
-    model, splits = _refit_model(spark, root)
+    model, splits = _refit_model(spark, root, "recommend_unseen")
     return A.recommend_unseen(model, _train_val(splits), k=10, users=E.evaluation_users(splits))
 
 
@@ -220,7 +219,7 @@ def save_model(model: ALSModel, path: str, overwrite: bool = True) -> str:
 
 def save_and_load_model(spark: SparkSession, root: str) -> DataFrame:
     """Save the refitted model into a new versioned folder, load it, and score test with both."""
-    model, splits = _refit_model(spark, root)
+    model, splits = _refit_model(spark, root, "save_and_load_model")
     path = save_model(model, versioned_model_dir(sinks.new_run_dir(spark, "models")), overwrite=False)
     loaded = ALSModel.load(path)
     test = _test(splits).select("user_id", "item_id", "rating")
@@ -239,32 +238,31 @@ def batch_recommend_job(
 ) -> tuple[DataFrame, dict]:
     """Gate ALS on a seeded 80/20 split, refit on all clean ratings, export top ``k`` for every user.
 
-    Writes under ``out_dir``: ``gate`` (RMSE row), ``model``, ``parquet`` and
-    ``csv`` (titled recommendations sorted by user and rank), all replacing
-    earlier output there. A failed gate warns and the job goes on unless
+    Writes under ``out_dir``: ``clean_ratings`` (read back by every later
+    step), ``gate`` (RMSE row), ``model``, ``parquet`` and ``csv`` (titled
+    recommendations sorted by user and rank), all replacing earlier output
+    there. A failed gate warns and the job goes on unless
     ``fail_on_gate``. Returns the recommendations read back and the gate row.
     """
-    ratings = clean_ratings_at(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        split = S.random_split(ratings, (0.8, 0.2), seed=A.SEED)
-        gate_model = A.fit_als(split.where(F.col("split") == "train"), A.BATCH_PARAMS)
-        gate_df = E.rmse_gate(E.rmse(A.predict_ratings(gate_model, split.where(F.col("split") == "test"))), RMSE_GATE)
-        gate_path = sinks.write_json(gate_df.coalesce(1), os.path.join(out_dir, "gate"))
-        gate = spark.read.json(gate_path).first().asDict()
-        if not gate["passed"]:
-            message = f"RMSE gate failed: {gate['rmse_text']} is not below {RMSE_GATE}"
-            if fail_on_gate:
-                raise RuntimeError(message)
-            log.warning(message)
-        model = A.fit_als(ratings, A.BATCH_PARAMS)
-        save_model(model, os.path.join(out_dir, "model"), overwrite=True)
-        flat = A.flatten_recommendations(A.recommend_for_users(model, None, k))
-        titled = E.attach_titles(flat, clean_movies_at(spark, root)).select(
-            "user_id", "item_id", "title", F.col("score").alias("predicted_rating"), "rank"
-        )
-        parquet_path, _ = export_recommendations_job(titled, out_dir, single_file=single_csv)
-    finally:
-        ratings.unpersist()
+    ratings_path = sinks.write_parquet(clean_ratings_at(spark, root), os.path.join(out_dir, "clean_ratings"))
+    ratings = spark.read.parquet(ratings_path)
+    split = S.random_split(ratings, (0.8, 0.2), seed=A.SEED)
+    gate_model = A.fit_als(split.where(F.col("split") == "train"), A.BATCH_PARAMS)
+    gate_df = E.rmse_gate(E.rmse(A.predict_ratings(gate_model, split.where(F.col("split") == "test"))), RMSE_GATE)
+    gate_path = sinks.write_json(gate_df.coalesce(1), os.path.join(out_dir, "gate"))
+    gate = spark.read.json(gate_path).first().asDict()
+    if not gate["passed"]:
+        message = f"RMSE gate failed: {gate['rmse_text']} is not below {RMSE_GATE}"
+        if fail_on_gate:
+            raise RuntimeError(message)
+        log.warning(message)
+    model = A.fit_als(ratings, A.BATCH_PARAMS)
+    save_model(model, os.path.join(out_dir, "model"), overwrite=True)
+    flat = A.flatten_recommendations(A.recommend_for_users(model, None, k))
+    titled = E.attach_titles(flat, clean_movies_at(spark, root)).select(
+        "user_id", "item_id", "title", F.col("score").alias("predicted_rating"), "rank"
+    )
+    parquet_path, _ = export_recommendations_job(titled, out_dir, single_file=single_csv)
     return spark.read.parquet(parquet_path).select("user_id", "item_id", "title", "predicted_rating", "rank"), gate
 
 
@@ -299,17 +297,14 @@ def tune_and_evaluate_job(spark: SparkSession, root: str, out_dir: str, k: int =
     Writes the grid (ordered by validation RMSE), the final model, the top
     ``k`` lists and the metrics row under ``out_dir``.
     """
-    splits = _persisted_splits(spark, root)
-    try:
-        _, best = grid_search_job(spark, splits, out_dir)
-        params = A.AlsParams(best["rank"], best["reg_param"], best["max_iter"])
-        model, scored = refit_and_score(splits, params)
-        save_model(model, os.path.join(out_dir, "model"), overwrite=True)
-        recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
-        metrics = _ranking_row(recs, splits, threshold)
-        n_eval = E.evaluation_users(splits).count()
-    finally:
-        splits.unpersist()
+    splits = prepared_splits(spark, root, out_dir)
+    _, best = grid_search_job(spark, splits, out_dir)
+    params = A.AlsParams(best["rank"], best["reg_param"], best["max_iter"])
+    model, scored = refit_and_score(splits, params)
+    save_model(model, os.path.join(out_dir, "model"), overwrite=True)
+    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
+    metrics = _ranking_row(recs, splits, threshold)
+    n_eval = E.evaluation_users(splits).count()
     row = (
         "ALS", k, float(threshold), params.rank, float(params.reg_param), params.max_iter,
         best["rmse_validation"], scored["rmse_test"], metrics["precision_at_k"], metrics["recall_at_k"],
@@ -348,16 +343,13 @@ def tune_from_prior_run_job(
     Returns the result row and the summary record.
     """
     started = _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="seconds")
-    splits = _persisted_splits(spark, root, approx=True)
-    try:
-        c = choose_params(spark, splits, out_dir, use_prior=use_prior, gate_on=gate_on)
-        params = c["params"]
-        model, scored = refit_and_score(splits, params)
-        model_dir = save_model(model, versioned_model_dir(os.path.join(out_dir, "models")), overwrite=False)
-        recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
-        metrics = _ranking_row(recs, splits, threshold)
-    finally:
-        splits.unpersist()
+    splits = prepared_splits(spark, root, out_dir, approx=True)
+    c = choose_params(spark, splits, out_dir, use_prior=use_prior, gate_on=gate_on)
+    params = c["params"]
+    model, scored = refit_and_score(splits, params)
+    model_dir = save_model(model, versioned_model_dir(os.path.join(out_dir, "models")), overwrite=False)
+    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
+    metrics = _ranking_row(recs, splits, threshold)
     metrics_row = spark.createDataFrame(
         [("ALS", k, float(threshold), scored["rmse_test"], metrics["precision_at_k"], metrics["recall_at_k"], metrics["coverage_at_k"])],
         "method string, k int, relevance_threshold double, rmse_test double, precision_at_k double, "
@@ -450,15 +442,12 @@ def finetune_high_rank_job(spark: SparkSession, root: str, out_dir: str, k: int
     checks.
     """
     sinks.shared_dir(spark)
-    splits = _persisted_splits(spark, root)
-    try:
-        model, scored = refit_and_score(splits, A.HIGH_RANK_PARAMS, checkpoint_interval=10)
-        model_dir = save_model(model, versioned_model_dir(os.path.join(out_dir, "models"), "als_rank100"), overwrite=False)
-        recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
-        metrics = _ranking_row(recs, splits, threshold)
-        n_eval = E.evaluation_users(splits).count()
-    finally:
-        splits.unpersist()
+    splits = prepared_splits(spark, root, out_dir)
+    model, scored = refit_and_score(splits, A.HIGH_RANK_PARAMS, checkpoint_interval=10)
+    model_dir = save_model(model, versioned_model_dir(os.path.join(out_dir, "models"), "als_rank100"), overwrite=False)
+    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
+    metrics = _ranking_row(recs, splits, threshold)
+    n_eval = E.evaluation_users(splits).count()
     row = (
         "ALS", k, float(threshold), scored["rmse_test"], metrics["precision_at_k"], metrics["recall_at_k"],
         metrics["coverage_at_k"], n_eval, model_dir,
