@@ -81,8 +81,18 @@ def als_estimator(
     return est
 
 
+def default_blocks(spark) -> int:
+    """Factor blocks per side: one per task slot of the cluster, and at least MLlib's 10.
+
+    Each ALS stage runs one task per block, so a fixed small number would
+    leave most of a large cluster idle.
+    """
+    return max(10, spark.sparkContext.defaultParallelism)
+
+
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), seed: int = SEED, **kwargs) -> ALSModel:
     """Fit ALS on rating rows (eager)."""
+    kwargs.setdefault("num_blocks", default_blocks(train.sparkSession))
     return als_estimator(params, seed, **kwargs).fit(train.select("user_id", "item_id", "rating"))
 
 
