@@ -6,12 +6,11 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators import clean as C
 from reelrank.operators import profile as P
 from reelrank.operators import split as S
-from reelrank.plans.cleaning import CLEAN_RATINGS_CTE, clean_movies_at, clean_ratings_at, conformed_movies, conformed_ratings
+from reelrank.plans.cleaning import CLEAN_RATINGS_CTE, clean_ratings_at, conformed_movies, conformed_ratings
 from reelrank.sources import sinks
 
 log = logging.getLogger(__name__)
