@@ -157,12 +157,14 @@ def count_histogram(spark: SparkSession, counts: DataFrame, entity: str, bins: i
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(
         F.broadcast(bounds.where(F.col("lo").isNotNull()))
     )
-    width = span.cast("double") / F.lit(float(bins))
+    def edge(b):
+        return F.col("lo") + (b * span.cast("double")) / F.lit(float(bins))
+
     return grid.join(F.broadcast(filled), "bin", "left").select(
         F.lit(entity).alias("entity"),
         "bin",
-        (F.col("lo") + F.col("bin") * width).alias("lo_edge"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("hi_edge"),
+        edge(F.col("bin")).alias("lo_edge"),
+        edge(F.col("bin") + 1).alias("hi_edge"),
         F.coalesce(F.col("n_entities"), F.lit(0)).cast("bigint").alias("n_entities"),
     )
 

@@ -249,11 +249,15 @@ def export_recommendations_job(recs: DataFrame, out_dir: str, single_file: bool
 
     ``recs`` has ``user_id, item_id, title, predicted_rating, rank``. The
     sort is a range-partitioned distributed sort, so files hold contiguous
-    users in order. Returns the Parquet and CSV folder paths.
+    users in order. The CSV is written from the written Parquet copy, so the
+    recommendations are computed once. Returns the Parquet and CSV folder
+    paths.
     """
+    spark = recs.sparkSession
     ordered = recs.select(*EXPORT_COLUMNS).orderBy("user_id", "rank")
     parquet_path = sinks.write_parquet(ordered, os.path.join(out_dir, "parquet"))
-    csv_path = sinks.write_csv(ordered, os.path.join(out_dir, "csv"), single_file=single_file)
+    written = spark.read.parquet(parquet_path).orderBy("user_id", "rank")
+    csv_path = sinks.write_csv(written, os.path.join(out_dir, "csv"), single_file=single_file)
     return parquet_path, csv_path
 
 

@@ -121,9 +121,9 @@ def choose_params(
 ) -> dict:
     """Keep the prior setting if it scores within ``reference + tolerance``, else search the grid.
 
-    The prior is fitted once on train and scored on ``gate_on`` (validation by
-    default; ``"test"`` reproduces the original notebook, which lets test data
-    steer the choice).
+    The prior is fitted once on train and scored on ``gate_on``: validation by
+    default, or ``"test"``, which gates on test data and so lets the test split
+    steer the choice.
     """
     bar = None if reference is None else reference + tolerance
     rmse_prior = None
