@@ -165,13 +165,14 @@ def genre_item_counts(spark: SparkSession, root: str) -> DataFrame:
 MOVIES_CSV_SCHEMA = "item_id INT, title STRING, genres STRING"
 
 
-def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write clean movies as CSV with a header and read them back with the declared schema.
 
-    Writes into ``out_dir`` or a fresh run folder; returns the rows read back.
+    Writes into ``out_dir`` (replacing earlier output there only when
+    ``overwrite``) or a fresh run folder; returns the rows read back.
     """
     path = out_dir or os.path.join(sinks.new_run_dir(spark, "csv_round_trip"), "movies_csv")
-    sinks.write_csv(clean_movies_at(spark, root), path)
+    sinks.write_csv(clean_movies_at(spark, root), path, overwrite=overwrite or out_dir is None)
     return sinks.read_csv(spark, path, MOVIES_CSV_SCHEMA)
 
 
@@ -182,11 +183,12 @@ UNION ALL SELECT 'movies', count(*) FROM movies"""
 
 
 def prepare_parquet_job(
-    spark: SparkSession, source_root: str, out_root: str, fmt: str = "parquet"
+    spark: SparkSession, source_root: str, out_root: str, fmt: str = "parquet", overwrite: bool = False
 ) -> DataFrame:
     """Copy delivered ratings and movies unchanged into processed Parquet folders.
 
-    Each copy replaces earlier output at ``out_root/<table>``. A missing input
+    Each copy goes to ``out_root/<table>``, replacing earlier output there
+    when ``overwrite`` (otherwise an existing copy is an error). A missing input
     is skipped with a message. Returns ``table, n_rows`` counted from the
     written copies.
     """
@@ -197,7 +199,7 @@ def prepare_parquet_job(
             df = tables.read_table(spark, source, tables.SCHEMAS[name], fmt)
             df.schema  # resolves the path
             target = os.path.join(out_root, name)
-            sinks.write_parquet(df, target)
+            sinks.write_parquet(df, target, overwrite=overwrite)
         except Exception as exc:  # a missing file surfaces here as an AnalysisException
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -210,4 +212,4 @@ def prepare_parquet_job(
 
 def prepare_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Processed Parquet copies of ratings and movies in a fresh run folder, with row counts."""
-    return prepare_parquet_job(spark, root, sinks.new_run_dir(spark, "prepare_parquet"))
+    return prepare_parquet_job(spark, root, sinks.new_run_dir(spark, "prepare_parquet"), overwrite=True)

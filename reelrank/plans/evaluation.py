@@ -244,20 +244,22 @@ EXPORT_COLUMNS = ["user_id", "item_id", "title", "predicted_rating", "rank"]
 EXPORT_SCHEMA = "user_id INT, item_id INT, title STRING, predicted_rating DOUBLE, rank INT"
 
 
-def export_recommendations_job(recs: DataFrame, out_dir: str, single_file: bool = False) -> tuple[str, str]:
+def export_recommendations_job(
+    recs: DataFrame, out_dir: str, single_file: bool = False, overwrite: bool = False
+) -> tuple[str, str]:
     """Write titled recommendations as Parquet and CSV, sorted by user then rank.
 
     ``recs`` has ``user_id, item_id, title, predicted_rating, rank``. The
     sort is a range-partitioned distributed sort, so files hold contiguous
     users in order. The CSV is written from the written Parquet copy, so the
-    recommendations are computed once. Returns the Parquet and CSV folder
-    paths.
+    recommendations are computed once. Existing output is replaced only when
+    ``overwrite``. Returns the Parquet and CSV folder paths.
     """
     spark = recs.sparkSession
     ordered = recs.select(*EXPORT_COLUMNS).orderBy("user_id", "rank")
-    parquet_path = sinks.write_parquet(ordered, os.path.join(out_dir, "parquet"))
+    parquet_path = sinks.write_parquet(ordered, os.path.join(out_dir, "parquet"), overwrite=overwrite)
     written = spark.read.parquet(parquet_path).orderBy("user_id", "rank")
-    csv_path = sinks.write_csv(written, os.path.join(out_dir, "csv"), single_file=single_file)
+    csv_path = sinks.write_csv(written, os.path.join(out_dir, "csv"), single_file=single_file, overwrite=overwrite)
     return parquet_path, csv_path
 
 
@@ -269,5 +271,5 @@ FROM recs r LEFT JOIN clean_movies m ON m.item_id = r.item_id"""
 def export_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Export the titled baseline recommendations and return the CSV read back."""
     recs = stored_recommendations(spark, root).withColumnRenamed("score", "predicted_rating")
-    _, csv_path = export_recommendations_job(recs, sinks.new_run_dir(spark, "export_recommendations"))
+    _, csv_path = export_recommendations_job(recs, sinks.new_run_dir(spark, "export_recommendations"), overwrite=True)
     return sinks.read_csv(spark, csv_path, EXPORT_SCHEMA)

@@ -34,7 +34,9 @@ RMSE_GATE = 1.2
 DATA_SOURCE = "ratings"
 
 
-def prepared_splits(spark: SparkSession, root: str, out_dir: str, approx: bool = False) -> DataFrame:
+def prepared_splits(
+    spark: SparkSession, root: str, out_dir: str, approx: bool = False, overwrite: bool = False
+) -> DataFrame:
     """Clean ratings labelled by time, written once under ``out_dir`` and read back.
 
     The written table cuts the lineage (a lost executor does not recompute
@@ -44,7 +46,7 @@ def prepared_splits(spark: SparkSession, root: str, out_dir: str, approx: bool =
     """
     ratings = clean_ratings_at(spark, root)
     splits = S.temporal_split_approx(ratings, 0.001) if approx else S.temporal_split(ratings)
-    path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"])
+    path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"], overwrite=overwrite)
     return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
 
 
@@ -93,12 +95,14 @@ def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     return A.predict_ratings(model, test).select("user_id", "item_id", "rating", "ts", "prediction")
 
 
-def grid_search_job(spark: SparkSession, splits: DataFrame, out_dir: str | None, parallelism: int = 4):
+def grid_search_job(
+    spark: SparkSession, splits: DataFrame, out_dir: str | None, parallelism: int = 4, overwrite: bool = False
+):
     rows, best = A.grid_search(_train(splits), _validation(splits), A.param_grid(), parallelism=parallelism)
     grid = spark.createDataFrame([tuple(r[c] for c in A.GRID_SCHEMA_COLUMNS) for r in rows], A.GRID_SCHEMA)
     if out_dir:
         ordered = grid.orderBy(F.col("rmse_validation").asc_nulls_last(), "rank", "reg_param", "max_iter")
-        sinks.write_csv(ordered.coalesce(1), os.path.join(out_dir, "grid"))
+        sinks.write_csv(ordered.coalesce(1), os.path.join(out_dir, "grid"), overwrite=overwrite)
     return grid, best
 
 
@@ -118,6 +122,7 @@ def choose_params(
     tolerance: float = RMSE_TOLERANCE,
     use_prior: bool = True,
     gate_on: str = "validation",
+    overwrite: bool = False,
 ) -> dict:
     """Keep the prior setting if it scores within ``reference + tolerance``, else search the grid.
 
@@ -137,7 +142,7 @@ def choose_params(
     if used:
         chosen, rmse_chosen = prior, rmse_prior
     else:
-        grid, best = grid_search_job(spark, splits, out_dir)
+        grid, best = grid_search_job(spark, splits, out_dir, overwrite=overwrite)
         chosen = A.AlsParams(best["rank"], best["reg_param"], best["max_iter"])
         rmse_chosen = best["rmse_validation"]
     return {
@@ -208,8 +213,8 @@ def versioned_model_dir(base: str, prefix: str = "als") -> str:
     return os.path.join(base, f"{prefix}_{sinks.run_id()}")
 
 
-def save_model(model: ALSModel, path: str, overwrite: bool = True) -> str:
-    """Save ``model`` at ``path``; ``overwrite=False`` refuses an existing folder."""
+def save_model(model: ALSModel, path: str, overwrite: bool = False) -> str:
+    """Save ``model`` at ``path``; an existing folder is refused unless ``overwrite``."""
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()
@@ -234,22 +239,28 @@ BATCH_SCHEMA = "user_id INT, item_id INT, title STRING, predicted_rating FLOAT,
 
 
 def batch_recommend_job(
-    spark: SparkSession, root: str, out_dir: str, k: int = 50, fail_on_gate: bool = False, single_csv: bool = False
+    spark: SparkSession,
+    root: str,
+    out_dir: str,
+    k: int = 50,
+    fail_on_gate: bool = False,
+    single_csv: bool = False,
+    overwrite: bool = False,
 ) -> tuple[DataFrame, dict]:
     """Gate ALS on a seeded 80/20 split, refit on all clean ratings, export top ``k`` for every user.
 
     Writes under ``out_dir``: ``clean_ratings`` (read back by every later
     step), ``gate`` (RMSE row), ``model``, ``parquet`` and ``csv`` (titled
-    recommendations sorted by user and rank), all replacing earlier output
-    there. A failed gate warns and the job goes on unless
+    recommendations sorted by user and rank); with ``overwrite`` a rerun
+    replaces all of them, otherwise existing outputs are an error. A failed gate warns and the job goes on unless
     ``fail_on_gate``. Returns the recommendations read back and the gate row.
     """
-    ratings_path = sinks.write_parquet(clean_ratings_at(spark, root), os.path.join(out_dir, "clean_ratings"))
+    ratings_path = sinks.write_parquet(clean_ratings_at(spark, root), os.path.join(out_dir, "clean_ratings"), overwrite=overwrite)
     ratings = spark.read.parquet(ratings_path)
     split = S.random_split(ratings, (0.8, 0.2), seed=A.SEED)
     gate_model = A.fit_als(split.where(F.col("split") == "train"), A.BATCH_PARAMS)
     gate_df = E.rmse_gate(E.rmse(A.predict_ratings(gate_model, split.where(F.col("split") == "test"))), RMSE_GATE)
-    gate_path = sinks.write_json(gate_df.coalesce(1), os.path.join(out_dir, "gate"))
+    gate_path = sinks.write_json(gate_df.coalesce(1), os.path.join(out_dir, "gate"), overwrite=overwrite)
     gate = spark.read.json(gate_path).first().asDict()
     if not gate["passed"]:
         message = f"RMSE gate failed: {gate['rmse_text']} is not below {RMSE_GATE}"
@@ -257,18 +268,18 @@ def batch_recommend_job(
             raise RuntimeError(message)
         log.warning(message)
     model = A.fit_als(ratings, A.BATCH_PARAMS)
-    save_model(model, os.path.join(out_dir, "model"), overwrite=True)
+    save_model(model, os.path.join(out_dir, "model"), overwrite=overwrite)
     flat = A.flatten_recommendations(A.recommend_for_users(model, None, k))
     titled = E.attach_titles(flat, clean_movies_at(spark, root)).select(
         "user_id", "item_id", "title", F.col("score").alias("predicted_rating"), "rank"
     )
-    parquet_path, _ = export_recommendations_job(titled, out_dir, single_file=single_csv)
+    parquet_path, _ = export_recommendations_job(titled, out_dir, single_file=single_csv, overwrite=overwrite)
     return spark.read.parquet(parquet_path).select("user_id", "item_id", "title", "predicted_rating", "rank"), gate
 
 
 def batch_recommend(spark: SparkSession, root: str) -> DataFrame:
     """The batch job into a fresh run folder; returns the exported top-50 lists."""
-    recs, _ = batch_recommend_job(spark, root, sinks.new_run_dir(spark, "batch_recommend"))
+    recs, _ = batch_recommend_job(spark, root, sinks.new_run_dir(spark, "batch_recommend"), overwrite=True)
     return recs
 
 
@@ -283,26 +294,31 @@ TUNE_AND_EVALUATE_SCHEMA = (
 )
 
 
-def _top_k_table(spark: SparkSession, model: ALSModel, splits: DataFrame, k: int, path: str) -> DataFrame:
+def _top_k_table(
+    spark: SparkSession, model: ALSModel, splits: DataFrame, k: int, path: str, overwrite: bool = False
+) -> DataFrame:
     """Write the top ``k`` of every evaluation user with the run and read it back."""
     users = E.evaluation_users(splits)
     flat = A.flatten_recommendations(A.recommend_for_users(model, users, k))
-    sinks.write_parquet(flat, path)
+    sinks.write_parquet(flat, path, overwrite=overwrite)
     return spark.read.parquet(path)
 
 
-def tune_and_evaluate_job(spark: SparkSession, root: str, out_dir: str, k: int = 10, threshold: float = 4.0) -> DataFrame:
+def tune_and_evaluate_job(
+    spark: SparkSession, root: str, out_dir: str, k: int = 10, threshold: float = 4.0, overwrite: bool = False
+) -> DataFrame:
     """Grid-search on the time splits, refit the winner, and evaluate it at ``k``.
 
     Writes the grid (ordered by validation RMSE), the final model, the top
-    ``k`` lists and the metrics row under ``out_dir``.
+    ``k`` lists and the metrics row under ``out_dir``, replacing earlier
+    output there only when ``overwrite``.
     """
-    splits = prepared_splits(spark, root, out_dir)
-    _, best = grid_search_job(spark, splits, out_dir)
+    splits = prepared_splits(spark, root, out_dir, overwrite=overwrite)
+    _, best = grid_search_job(spark, splits, out_dir, overwrite=overwrite)
     params = A.AlsParams(best["rank"], best["reg_param"], best["max_iter"])
     model, scored = refit_and_score(splits, params)
-    save_model(model, os.path.join(out_dir, "model"), overwrite=True)
-    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
+    save_model(model, os.path.join(out_dir, "model"), overwrite=overwrite)
+    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"), overwrite=overwrite)
     metrics = _ranking_row(recs, splits, threshold)
     n_eval = E.evaluation_users(splits).count()
     row = (
@@ -311,13 +327,13 @@ def tune_and_evaluate_job(spark: SparkSession, root: str, out_dir: str, k: int =
         metrics["coverage_at_k"], n_eval,
     )
     result = spark.createDataFrame([row], TUNE_AND_EVALUATE_SCHEMA)
-    sinks.write_csv(result.coalesce(1), os.path.join(out_dir, "metrics"))
+    sinks.write_csv(result.coalesce(1), os.path.join(out_dir, "metrics"), overwrite=overwrite)
     return result
 
 
 def tune_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Grid search, refit and test evaluation at 10 in a fresh run folder."""
-    return tune_and_evaluate_job(spark, root, sinks.new_run_dir(spark, "tune_and_evaluate"))
+    return tune_and_evaluate_job(spark, root, sinks.new_run_dir(spark, "tune_and_evaluate"), overwrite=True)
 
 
 TUNE_FROM_PRIOR_RUN_SCHEMA = (
@@ -335,6 +351,7 @@ def tune_from_prior_run_job(
     gate_on: str = "validation",
     k: int = 10,
     threshold: float = 4.0,
+    overwrite: bool = False,
 ) -> tuple[DataFrame, dict]:
     """Large-data tuning run: approximate time cutoffs, prior first, grid if needed, refit, evaluate, save.
 
@@ -343,19 +360,19 @@ def tune_from_prior_run_job(
     Returns the result row and the summary record.
     """
     started = _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="seconds")
-    splits = prepared_splits(spark, root, out_dir, approx=True)
-    c = choose_params(spark, splits, out_dir, use_prior=use_prior, gate_on=gate_on)
+    splits = prepared_splits(spark, root, out_dir, approx=True, overwrite=overwrite)
+    c = choose_params(spark, splits, out_dir, use_prior=use_prior, gate_on=gate_on, overwrite=overwrite)
     params = c["params"]
     model, scored = refit_and_score(splits, params)
     model_dir = save_model(model, versioned_model_dir(os.path.join(out_dir, "models")), overwrite=False)
-    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
+    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"), overwrite=overwrite)
     metrics = _ranking_row(recs, splits, threshold)
     metrics_row = spark.createDataFrame(
         [("ALS", k, float(threshold), scored["rmse_test"], metrics["precision_at_k"], metrics["recall_at_k"], metrics["coverage_at_k"])],
         "method string, k int, relevance_threshold double, rmse_test double, precision_at_k double, "
         "recall_at_k double, coverage_at_k double",
     )
-    sinks.write_csv(metrics_row.coalesce(1), os.path.join(out_dir, "metrics"))
+    sinks.write_csv(metrics_row.coalesce(1), os.path.join(out_dir, "metrics"), overwrite=overwrite)
     summary = {
         "timestamp_utc": started,
         "data_source": DATA_SOURCE,
@@ -370,7 +387,7 @@ def tune_from_prior_run_job(
         "model_output_dir": model_dir,
     }
     summary_df = spark.createDataFrame([summary_row(summary)], RUN_SUMMARY_SCHEMA)
-    sinks.write_json(summary_df.coalesce(1), os.path.join(out_dir, "summary"))
+    sinks.write_json(summary_df.coalesce(1), os.path.join(out_dir, "summary"), overwrite=overwrite)
     row = (
         c["used_prior"], c["grid_ran"], params.rank, float(params.reg_param), params.max_iter, c["rmse_prior"],
         c["rmse_chosen"], scored["rmse_test"], REFERENCE_RMSE, RMSE_TOLERANCE, model_dir,
@@ -380,7 +397,7 @@ def tune_from_prior_run_job(
 
 def tune_from_prior_run(spark: SparkSession, root: str) -> DataFrame:
     """The prior-first tuning run in a fresh run folder; one result row."""
-    result, _ = tune_from_prior_run_job(spark, root, sinks.new_run_dir(spark, "tune_from_prior_run"))
+    result, _ = tune_from_prior_run_job(spark, root, sinks.new_run_dir(spark, "tune_from_prior_run"), overwrite=True)
     return result
 
 
@@ -403,20 +420,27 @@ def summary_row(summary: dict) -> tuple:
     )
 
 
-def write_run_report_job(spark: SparkSession, summary: dict, grid: DataFrame | None, metrics: DataFrame, out_dir: str) -> DataFrame:
+def write_run_report_job(
+    spark: SparkSession,
+    summary: dict,
+    grid: DataFrame | None,
+    metrics: DataFrame,
+    out_dir: str,
+    overwrite: bool = False,
+) -> DataFrame:
     """Write a run's summary (JSON), grid (CSV, when given) and metrics (CSV); read the summary back."""
     summary_df = spark.createDataFrame([summary_row(summary)], RUN_SUMMARY_SCHEMA)
-    path = sinks.write_json(summary_df.coalesce(1), os.path.join(out_dir, "summary"))
+    path = sinks.write_json(summary_df.coalesce(1), os.path.join(out_dir, "summary"), overwrite=overwrite)
     if grid is not None:
-        sinks.write_csv(grid.coalesce(1), os.path.join(out_dir, "grid"))
-    sinks.write_csv(metrics.coalesce(1), os.path.join(out_dir, "metrics"))
+        sinks.write_csv(grid.coalesce(1), os.path.join(out_dir, "grid"), overwrite=overwrite)
+    sinks.write_csv(metrics.coalesce(1), os.path.join(out_dir, "metrics"), overwrite=overwrite)
     return spark.read.schema(RUN_SUMMARY_SCHEMA).json(path)
 
 
 def write_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the prior-first tuning, then save its report in its own run folder and read the summary back."""
     run_dir = sinks.new_run_dir(spark, "tune_from_prior_run")
-    result, summary = tune_from_prior_run_job(spark, root, run_dir)
+    result, summary = tune_from_prior_run_job(spark, root, run_dir, overwrite=True)
     grid_path = os.path.join(run_dir, "grid")
     grid = sinks.read_csv(spark, grid_path, A.GRID_SCHEMA) if summary["grid_search_executed"] else None
     metrics = sinks.read_csv(
@@ -424,7 +448,7 @@ def write_run_report(spark: SparkSession, root: str) -> DataFrame:
         "method string, k int, relevance_threshold double, rmse_test double, precision_at_k double, "
         "recall_at_k double, coverage_at_k double",
     )
-    return write_run_report_job(spark, summary, grid, metrics, sinks.new_run_dir(spark, "run_reports"))
+    return write_run_report_job(spark, summary, grid, metrics, sinks.new_run_dir(spark, "run_reports"), overwrite=True)
 
 
 FINETUNE_SCHEMA = (
@@ -433,7 +457,9 @@ FINETUNE_SCHEMA = (
 )
 
 
-def finetune_high_rank_job(spark: SparkSession, root: str, out_dir: str, k: int = 5, threshold: float = 3.8) -> DataFrame:
+def finetune_high_rank_job(
+    spark: SparkSession, root: str, out_dir: str, k: int = 5, threshold: float = 3.8, overwrite: bool = False
+) -> DataFrame:
     """Rank-100 ALS with checkpoints on train + validation, scored on test, ranked at ``k``.
 
     The model goes into a new versioned folder; the top ``k`` lists, metrics
@@ -442,10 +468,10 @@ def finetune_high_rank_job(spark: SparkSession, root: str, out_dir: str, k: int
     checks.
     """
     sinks.shared_dir(spark)
-    splits = prepared_splits(spark, root, out_dir)
+    splits = prepared_splits(spark, root, out_dir, overwrite=overwrite)
     model, scored = refit_and_score(splits, A.HIGH_RANK_PARAMS, checkpoint_interval=10)
     model_dir = save_model(model, versioned_model_dir(os.path.join(out_dir, "models"), "als_rank100"), overwrite=False)
-    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"))
+    recs = _top_k_table(spark, model, splits, k, os.path.join(out_dir, f"top_{k}"), overwrite=overwrite)
     metrics = _ranking_row(recs, splits, threshold)
     n_eval = E.evaluation_users(splits).count()
     row = (
@@ -453,7 +479,7 @@ def finetune_high_rank_job(spark: SparkSession, root: str, out_dir: str, k: int
         metrics["coverage_at_k"], n_eval, model_dir,
     )
     result = spark.createDataFrame([row], FINETUNE_SCHEMA)
-    sinks.write_csv(result.coalesce(1), os.path.join(out_dir, "metrics"))
+    sinks.write_csv(result.coalesce(1), os.path.join(out_dir, "metrics"), overwrite=overwrite)
     p = A.HIGH_RANK_PARAMS
     summary = {
         "timestamp_utc": _dt.datetime.now(_dt.timezone.utc).isoformat(timespec="seconds"),
@@ -468,10 +494,14 @@ def finetune_high_rank_job(spark: SparkSession, root: str, out_dir: str, k: int
         "grid_search_executed": False,
         "model_output_dir": model_dir,
     }
-    sinks.write_json(spark.createDataFrame([summary_row(summary)], RUN_SUMMARY_SCHEMA).coalesce(1), os.path.join(out_dir, "summary"))
+    sinks.write_json(
+        spark.createDataFrame([summary_row(summary)], RUN_SUMMARY_SCHEMA).coalesce(1),
+        os.path.join(out_dir, "summary"),
+        overwrite=overwrite,
+    )
     return result
 
 
 def finetune_high_rank(spark: SparkSession, root: str) -> DataFrame:
     """The rank-100 fine-tuning run in a fresh run folder; one result row."""
-    return finetune_high_rank_job(spark, root, sinks.new_run_dir(spark, "finetune_high_rank"))
+    return finetune_high_rank_job(spark, root, sinks.new_run_dir(spark, "finetune_high_rank"), overwrite=True)

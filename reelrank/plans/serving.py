@@ -44,21 +44,22 @@ REQUEST_VALIDATION_SQL = f"""WITH {REQUESTS_CTE}
 SELECT request_id, endpoint, user_id, limit_value, reason IS NULL AS valid, reason FROM validated"""
 
 
-def request_validation_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def request_validation_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Validate each distinct request; write the validated table and the quarantine.
 
+    Existing output under ``out_dir`` is replaced only when ``overwrite``.
     Returns the validated table read back.
     """
     validated = validated_requests(spark, root)
-    path = sinks.write_parquet(validated, os.path.join(out_dir, "validated"))
+    path = sinks.write_parquet(validated, os.path.join(out_dir, "validated"), overwrite=overwrite)
     written = spark.read.parquet(path)
-    sinks.write_parquet(R.quarantine(written), os.path.join(out_dir, "quarantine"))
+    sinks.write_parquet(R.quarantine(written), os.path.join(out_dir, "quarantine"), overwrite=overwrite)
     return written.select(*R.VALIDATION_COLUMNS)
 
 
 def request_validation(spark: SparkSession, root: str) -> DataFrame:
     """Each logged request once, parsed and checked; invalid ones quarantined with a reason."""
-    return request_validation_job(spark, root, sinks.new_run_dir(spark, "request_validation"))
+    return request_validation_job(spark, root, sinks.new_run_dir(spark, "request_validation"), overwrite=True)
 
 
 STORED_CTE = f"""{BASELINE_CTE}, {CLEAN_MOVIES_CTE},
@@ -85,17 +86,17 @@ SELECT request_id, user_id,
 FROM served"""
 
 
-def recommendation_requests_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def recommendation_requests_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Answer valid recommendation requests; writes quarantine and responses under ``out_dir``."""
-    validated = request_validation_job(spark, root, out_dir)
+    validated = request_validation_job(spark, root, out_dir, overwrite=overwrite)
     answers = R.recommendation_requests(validated, stored_recommendations(spark, root))
-    path = sinks.write_parquet(answers, os.path.join(out_dir, "recommendation_responses"))
+    path = sinks.write_parquet(answers, os.path.join(out_dir, "recommendation_responses"), overwrite=overwrite)
     return spark.read.parquet(path)
 
 
 def recommendation_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every logged recommendation request answered from the stored lists."""
-    return recommendation_requests_job(spark, root, sinks.new_run_dir(spark, "recommendation_requests"))
+    return recommendation_requests_job(spark, root, sinks.new_run_dir(spark, "recommendation_requests"), overwrite=True)
 
 
 HISTORY_CTE = f"""{CLEAN_RATINGS_CTE}, {CLEAN_MOVIES_CTE},
@@ -115,17 +116,17 @@ served AS (SELECT v.request_id, v.user_id, list_slice(coalesce(l.h, []), 1, v.li
 SELECT request_id, user_id, CAST(len(h) AS INTEGER) AS n_returned, h AS ratings FROM served"""
 
 
-def history_requests_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def history_requests_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Answer valid history requests; writes quarantine and responses under ``out_dir``."""
-    validated = request_validation_job(spark, root, out_dir)
+    validated = request_validation_job(spark, root, out_dir, overwrite=overwrite)
     answers = R.history_requests(validated, clean_ratings_at(spark, root), clean_movies_at(spark, root))
-    path = sinks.write_parquet(answers, os.path.join(out_dir, "history_responses"))
+    path = sinks.write_parquet(answers, os.path.join(out_dir, "history_responses"), overwrite=overwrite)
     return spark.read.parquet(path)
 
 
 def history_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every logged history request answered with the user's latest ratings."""
-    return history_requests_job(spark, root, sinks.new_run_dir(spark, "history_requests"))
+    return history_requests_job(spark, root, sinks.new_run_dir(spark, "history_requests"), overwrite=True)
 
 
 PROFILE_REQUESTS_SQL = f"""WITH {REQUESTS_CTE}, {HISTORY_CTE},

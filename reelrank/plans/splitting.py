@@ -49,13 +49,15 @@ def time_cutoffs_approx(spark: SparkSession, root: str) -> DataFrame:
 TEMPORAL_SPLIT_SQL = f"WITH {SPLITS_CTE} SELECT * FROM splits"
 
 
-def temporal_split(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def temporal_split(spark: SparkSession, root: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Label every clean rating by time and write the table partitioned by split.
 
-    Returns the written table read back (``split`` is its partition column).
+    Writes into ``out_dir`` (replaced only when ``overwrite``) or a fresh run
+    folder. Returns the written table read back (``split`` is its partition
+    column).
     """
     path = out_dir or os.path.join(sinks.new_run_dir(spark, "temporal_split"), "splits")
-    sinks.write_parquet(splits_at(spark, root), path, partition_by=["split"])
+    sinks.write_parquet(splits_at(spark, root), path, partition_by=["split"], overwrite=overwrite or out_dir is None)
     return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
 
 
@@ -132,7 +134,7 @@ def cold_rows_report(spark: SparkSession, root: str) -> DataFrame:
 EXPLORE_AND_SPLIT_SQL = SPLIT_REPORT_SQL
 
 
-def explore_and_split_job(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def explore_and_split_job(spark: SparkSession, root: str, out_root: str, overwrite: bool = False) -> DataFrame:
     """Clean, profile and split the data, saving everything for modelling.
 
     Writes under ``out_root``: ``clean_ratings``, ``clean_movies``,
@@ -140,11 +142,12 @@ def explore_and_split_job(spark: SparkSession, root: str, out_root: str) -> Data
     ``activity_summary``, ``matrix_density`` and ``rare_entities``. Clean
     ratings are written first and read back, so the deduplicating shuffle
     runs once and every later step scans the written table. Returns the
-    split report. Rerunning over the same input rewrites the same outputs.
+    split report. Rerunning with ``overwrite`` over the same input rewrites
+    the same outputs; without it, existing outputs are an error.
     """
     raw_r, raw_m = conformed_ratings(spark, root), conformed_movies(spark, root)
-    ratings_path = sinks.write_parquet(C.clean_ratings(raw_r), os.path.join(out_root, "clean_ratings"))
-    movies_path = sinks.write_parquet(C.clean_movies(raw_m), os.path.join(out_root, "clean_movies"))
+    ratings_path = sinks.write_parquet(C.clean_ratings(raw_r), os.path.join(out_root, "clean_ratings"), overwrite=overwrite)
+    movies_path = sinks.write_parquet(C.clean_movies(raw_m), os.path.join(out_root, "clean_movies"), overwrite=overwrite)
     ratings = spark.read.parquet(ratings_path)
     movies = spark.read.parquet(movies_path)
 
@@ -155,16 +158,16 @@ def explore_and_split_job(spark: SparkSession, root: str, out_root: str) -> Data
         "rare_entities": P.rare_entities(ratings, min_ratings=5),
     }
     for name, df in reports.items():
-        path = sinks.write_parquet(df.coalesce(1), os.path.join(out_root, name))
+        path = sinks.write_parquet(df.coalesce(1), os.path.join(out_root, name), overwrite=overwrite)
         for row in spark.read.parquet(path).collect():
             log.info("%s: %s", name, row.asDict())
 
     splits_path = sinks.write_parquet(
-        S.temporal_split(ratings), os.path.join(out_root, "splits"), partition_by=["split"]
+        S.temporal_split(ratings), os.path.join(out_root, "splits"), partition_by=["split"], overwrite=overwrite
     )
     return S.split_report(spark.read.parquet(splits_path))
 
 
 def explore_and_split(spark: SparkSession, root: str) -> DataFrame:
     """Exploration job into a fresh run folder; returns the split report."""
-    return explore_and_split_job(spark, root, sinks.new_run_dir(spark, "explore_and_split"))
+    return explore_and_split_job(spark, root, sinks.new_run_dir(spark, "explore_and_split"), overwrite=True)

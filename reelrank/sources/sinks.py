@@ -2,9 +2,9 @@
 
 Jobs write under a run folder that they create themselves: the shared folder
 the session names in ``spark.checkpoint.dir`` (or one given by the caller),
-plus a job name and a fresh run id. Nothing that already exists is removed;
-``mode("overwrite")`` is used only on a folder path the caller hands over for
-that purpose or on folders inside a fresh run folder.
+plus a job name and a fresh run id. Writers refuse a path that already holds
+output unless the caller asks for it to be replaced (``overwrite=True``), so
+nothing the current run did not make is removed by default.
 """
 
 from __future__ import annotations
@@ -59,17 +59,24 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return os.path.join(root, "reelrank-runs", job, run_id())
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing what the path held."""
-    writer = df.write.mode("overwrite")
+def write_mode(overwrite: bool) -> str:
+    """Spark save mode: replace existing output only when asked to."""
+    return "overwrite" if overwrite else "errorifexists"
+
+
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, overwrite: bool = False
+) -> str:
+    """Write ``df`` as Parquet at ``path``; an existing path is an error unless ``overwrite``."""
+    writer = df.write.mode(write_mode(overwrite))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as UTF-8 CSV with a header at ``path``, replacing its content.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bool = False) -> str:
+    """Write ``df`` as UTF-8 CSV with a header at ``path`` (existing output only replaced on ``overwrite``).
 
     Fields holding the quote character, the separator, a line break or edge
     white space are quoted with inner quotes doubled, so a reader using the
@@ -80,7 +87,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode(write_mode(overwrite))
         .options(**CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -121,7 +128,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.select(*fixed)
 
 
-def write_json(df: DataFrame, path: str) -> str:
-    """Write ``df`` as JSON lines at ``path``, replacing its content."""
-    df.write.mode("overwrite").json(path)
+def write_json(df: DataFrame, path: str, overwrite: bool = False) -> str:
+    """Write ``df`` as JSON lines at ``path`` (existing output only replaced on ``overwrite``)."""
+    df.write.mode(write_mode(overwrite)).json(path)
     return path

@@ -49,8 +49,10 @@ def test_batch_recommend_lists_are_exact_top_50(spark):
         assert all(float(users[u] @ v) <= last + 1e-4 for i, v in items.items() if i not in listed)
     back = sinks.read_csv(spark, os.path.join(out, "csv"), "user_id int, item_id int, title string, predicted_rating float, rank int")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
-    # A rerun into the same folder replaces every output.
-    recs2, _ = M.batch_recommend_job(spark, ROOT, out)
+    # A rerun into the same folder is refused unless asked to replace the outputs.
+    with pytest.raises(Exception):
+        M.batch_recommend_job(spark, ROOT, out)
+    recs2, _ = M.batch_recommend_job(spark, ROOT, out, overwrite=True)
     assert recs2.count() == len(rows)
 
 

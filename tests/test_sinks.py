@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from reelrank.plans.evaluation import EXPORT_SCHEMA, export_recommendations_job
 from reelrank.sources import sinks, tables
 
@@ -20,7 +22,9 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, "item_id int, title string, genres string")
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    sinks.write_csv(df.limit(2), path)
+    with pytest.raises(Exception):
+        sinks.write_csv(df.limit(2), path)
+    sinks.write_csv(df.limit(2), path, overwrite=True)
     assert sinks.read_csv(spark, path, "item_id int, title string, genres string").count() == 2
 
 
