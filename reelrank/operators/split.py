@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.quantiles import approx_quantiles_expr, exact_quantiles
@@ -95,7 +95,7 @@ def split_cardinality(splits: DataFrame) -> DataFrame:
     return out.select("split", *[F.col(c).cast("bigint").alias(c) for c in ("n_rows", "n_users", "n_items")])
 
 
-def split_key(seed: int = 42) -> "F.Column":
+def split_key(seed: int = 42) -> Column:
     """Hex MD5 of ``user_id:item_id:seed``; the same digest orders seeded samples."""
     return F.md5(
         F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string"), F.lit(str(seed)))

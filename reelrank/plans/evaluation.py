@@ -44,10 +44,6 @@ per_user AS (SELECT user_id, CAST(tp AS DOUBLE) / n_rec AS precision,
                     CASE WHEN n_rel = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / n_rel END AS recall FROM counts)"""
 
 
-def baseline_splits(spark: SparkSession, root: str) -> DataFrame:
-    return splits_at(spark, root)
-
-
 ITEM_MEAN_PREDICTIONS_SQL = f"WITH {BASELINE_CTE} SELECT * FROM predictions"
 
 

@@ -13,6 +13,7 @@ import datetime as _dt
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,14 @@ def prepared_splits(
     fit or score reads only its own split's files. ``approx`` uses the
     one-pass approximate cutoffs meant for very large inputs.
     """
-    ratings = clean_ratings_at(spark, root)
-    splits = S.temporal_split_approx(ratings, 0.001) if approx else S.temporal_split(ratings)
-    path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"], overwrite=overwrite)
+    # Kept only while the cutoffs are found and the labelled table is written,
+    # so the deduplicating shuffle runs once.
+    ratings = clean_ratings_at(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        splits = S.temporal_split_approx(ratings, 0.001) if approx else S.temporal_split(ratings)
+        path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"], overwrite=overwrite)
+    finally:
+        ratings.unpersist()
     return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
 
 

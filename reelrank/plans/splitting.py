@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import clean as C
@@ -57,7 +58,12 @@ def temporal_split(spark: SparkSession, root: str, out_dir: str | None = None, o
     column).
     """
     path = out_dir or os.path.join(sinks.new_run_dir(spark, "temporal_split"), "splits")
-    sinks.write_parquet(splits_at(spark, root), path, partition_by=["split"], overwrite=overwrite or out_dir is None)
+    # Kept while the cutoffs are found and the table is written: one deduplication.
+    ratings = clean_ratings_at(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_parquet(S.temporal_split(ratings), path, partition_by=["split"], overwrite=overwrite or out_dir is None)
+    finally:
+        ratings.unpersist()
     return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,7 +48,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def rejection_reason() -> "F.Column":
+def rejection_reason() -> Column:
     """Why a conformed rating is not valid: a missing field first, then the range."""
     any_null = F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("rating").isNull() | F.col("ts").isNull()
     return F.when(any_null, F.lit("null_field")).when(
