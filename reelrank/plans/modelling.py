@@ -13,7 +13,6 @@ import datetime as _dt
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from reelrank.operators import evaluate as E
 from reelrank.operators import split as S
 from reelrank.plans.cleaning import clean_movies_at, clean_ratings_at
 from reelrank.plans.evaluation import export_recommendations_job
+from reelrank.plans.splitting import prepared_splits
 from reelrank.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -35,27 +35,6 @@ RMSE_GATE = 1.2
 DATA_SOURCE = "ratings"
 
 
-def prepared_splits(
-    spark: SparkSession, root: str, out_dir: str, approx: bool = False, overwrite: bool = False
-) -> DataFrame:
-    """Clean ratings labelled by time, written once under ``out_dir`` and read back.
-
-    The written table cuts the lineage (a lost executor does not recompute
-    the deduplication and cutoffs) and is partitioned by ``split``, so each
-    fit or score reads only its own split's files. ``approx`` uses the
-    one-pass approximate cutoffs meant for very large inputs.
-    """
-    # Kept only while the cutoffs are found and the labelled table is written,
-    # so the deduplicating shuffle runs once.
-    ratings = clean_ratings_at(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        splits = S.temporal_split_approx(ratings, 0.001) if approx else S.temporal_split(ratings)
-        path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"], overwrite=overwrite)
-    finally:
-        ratings.unpersist()
-    return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
-
-
 def _train(splits: DataFrame) -> DataFrame:
     return splits.where(F.col("split") == "train")
 

@@ -29,10 +29,41 @@ splits AS (SELECT r.user_id, r.item_id, r.rating, r.ts,
 
 
 def splits_at(spark: SparkSession, root: str) -> DataFrame:
-    """Clean ratings labelled by the exact time cutoffs (cutoffs computed eagerly)."""
+    """Clean ratings labelled by the exact time cutoffs (cutoffs computed eagerly; the plan stays lazy)."""
     return S.temporal_split(clean_ratings_at(spark, root))
 
 
+def prepared_splits(
+    spark: SparkSession, root: str, out_dir: str, approx: bool = False, overwrite: bool = False
+) -> DataFrame:
+    """Clean ratings labelled by time, written once under ``out_dir`` and read back.
+
+    The written table cuts the lineage (a lost executor does not recompute
+    the deduplication and cutoffs) and is partitioned by ``split``, so each
+    fit or score reads only its own split's files. ``approx`` uses the
+    one-pass approximate cutoffs meant for very large inputs.
+    """
+    # Kept only while the cutoffs are found and the labelled table is written,
+    # so the deduplicating shuffle runs once.
+    ratings = clean_ratings_at(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        splits = S.temporal_split_approx(ratings, 0.001) if approx else S.temporal_split(ratings)
+        path = sinks.write_parquet(splits, os.path.join(out_dir, "splits"), partition_by=["split"], overwrite=overwrite)
+    finally:
+        ratings.unpersist()
+    return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
+
+
+def split_table(spark: SparkSession, root: str, job: str = "splits") -> DataFrame:
+    """:func:`prepared_splits` in a fresh run folder.
+
+    Jobs that read the splits several times (metrics, baselines, reports)
+    start from this written table, so the deduplication and the cutoffs run
+    once and each consumer scans only the split folders it needs.
+    """
+    return prepared_splits(spark, root, sinks.new_run_dir(spark, job))
+
+
 TIME_CUTOFFS_SQL = f"WITH {CUTOFFS_CTE} SELECT t80, t90 FROM cutoffs"
 
 
@@ -79,7 +110,7 @@ FROM names n LEFT JOIN per p ON p.split = n.split CROSS JOIN total t ORDER BY n.
 
 def split_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, share and time range of each temporal split."""
-    return S.split_report(splits_at(spark, root))
+    return S.split_report(split_table(spark, root, "split_report"))
 
 
 SPLIT_CARDINALITY_SQL = f"""WITH {SPLITS_CTE},
@@ -92,7 +123,7 @@ FROM names n LEFT JOIN per p ON p.split = n.split ORDER BY n.o"""
 
 def split_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct users and distinct movies per temporal split."""
-    return S.split_cardinality(splits_at(spark, root))
+    return S.split_cardinality(split_table(spark, root, "split_cardinality"))
 
 
 HASH_SPLIT_SQL = f"""WITH {CLEAN_RATINGS_CTE}
@@ -117,7 +148,7 @@ SELECT * FROM splits WHERE split = 'train' UNION ALL SELECT * FROM splits WHERE
 
 def union_train_validation(spark: SparkSession, root: str) -> DataFrame:
     """Train and validation rows together, the input of the final fit."""
-    return S.union_train_validation(splits_at(spark, root))
+    return S.union_train_validation(split_table(spark, root, "union_train_validation"))
 
 
 COLD_ROWS_REPORT_SQL = f"""WITH {SPLITS_CTE},
@@ -134,7 +165,7 @@ SELECT n_test, n_scorable, n_cold_user, n_cold_item, n_test - n_scorable AS n_dr
 
 def cold_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Test ratings a train + validation model can score, and those dropped as cold."""
-    return S.cold_rows_report(splits_at(spark, root))
+    return S.cold_rows_report(split_table(spark, root, "cold_rows_report"))
 
 
 EXPLORE_AND_SPLIT_SQL = SPLIT_REPORT_SQL
