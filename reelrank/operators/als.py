@@ -81,18 +81,20 @@ def als_estimator(
     return est
 
 
-def default_blocks(spark) -> int:
-    """Factor blocks per side: one per task slot of the cluster, and at least MLlib's 10.
+def default_blocks(ratings: DataFrame) -> int:
+    """Factor blocks per side: one per task slot, or one per input partition when there are more.
 
-    Each ALS stage runs one task per block, so a fixed small number would
-    leave most of a large cluster idle.
+    Each ALS stage runs one task per block, so a fixed small number leaves a
+    large cluster idle, and a block holds its share of the ratings in memory,
+    so the count must grow with the input (whose partitions are sized by the
+    scan and shuffle settings).
     """
-    return max(10, spark.sparkContext.defaultParallelism)
+    return max(1, ratings.sparkSession.sparkContext.defaultParallelism, ratings.rdd.getNumPartitions())
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), seed: int = SEED, **kwargs) -> ALSModel:
     """Fit ALS on rating rows (eager)."""
-    kwargs.setdefault("num_blocks", default_blocks(train.sparkSession))
+    kwargs.setdefault("num_blocks", default_blocks(train))
     return als_estimator(params, seed, **kwargs).fit(train.select("user_id", "item_id", "rating"))
 
 
