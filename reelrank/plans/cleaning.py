@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import clean as C
@@ -197,14 +198,13 @@ def prepare_parquet_job(
         source = tables.table_path(source_root, name, fmt)
         try:
             df = tables.read_table(spark, source, tables.SCHEMAS[name], fmt)
-            df.schema  # resolves the path
-            target = os.path.join(out_root, name)
-            sinks.write_parquet(df, target, overwrite=overwrite)
-        except Exception as exc:  # a missing file surfaces here as an AnalysisException
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             log.warning("prepare_parquet: %s not found at %s, skipped", name, source)
             continue
+        target = os.path.join(out_root, name)
+        sinks.write_parquet(df, target, overwrite=overwrite)
         written = spark.read.parquet(target)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "table string, n_rows bigint")

@@ -34,19 +34,23 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: str, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: str | None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read one table with a declared schema.
+    """Read one table, with a declared schema unless ``schema`` is None.
 
     ``fmt`` is ``parquet`` or ``csv``. CSV files carry a header row and use
     doubled quotes inside quoted fields, so titles holding quotes and commas
-    survive the trip.
+    survive the trip. Without a schema, CSV column types are inferred, which
+    costs an extra pass over the files; Parquet carries its own schema.
     """
-    reader = spark.read.schema(schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.csv(path, header=True, quote='"', escape='"', multiLine=True)
+        options = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+        if schema is None:
+            options["inferSchema"] = True
+        return reader.csv(path, **options)
     raise ValueError(f"unsupported format: {fmt}")
 
 

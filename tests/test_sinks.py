@@ -36,6 +36,15 @@ def test_reading_delivered_csv_line(spark):
     assert (row.movieId, row.title, row.genres) == (1, 'Say "Hi", Bob (1999)', "Comedy|Drama")
 
 
+def test_reading_csv_with_inferred_types(spark):
+    folder = tempfile.mkdtemp(prefix="ratings-")
+    with open(os.path.join(folder, "ratings.csv"), "w", encoding="utf-8") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,10,3.5,964982703\n2,20,4.0,964981247\n")
+    df = tables.read_table(spark, os.path.join(folder, "ratings.csv"), None, fmt="csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "int", "double", "int"]
+    assert df.count() == 2
+
+
 def test_export_sorted_and_single_file(spark):
     recs = spark.createDataFrame(
         [(2, 5, "B, \"quoted\"", 1.5, 2), (1, 7, None, 3.0, 1), (2, 8, "Ünï", 2.5, 1)], EXPORT_SCHEMA
