@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,14 +88,72 @@ def _valid_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def _append_changes(path: str):
-    """A ``foreachBatch`` writer appending a batch's changed keys, tagged with the batch id."""
+    """A ``foreachBatch`` writer appending a batch's changed keys under ``batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id covered by the newest snapshot, from the one-row-per-snapshot manifest."""
+    try:
+        manifest = spark.read.parquet(os.path.join(out_dir, "snapshot_manifest"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return manifest.agg(F.max("snapshot_id")).first()[0]
+
+
+def merged_table(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Current table of a change log: newest snapshot plus the changes after it, merged per key.
+
+    Changes are partitioned by ``batch_id``, so the filter on newer batches
+    prunes whole folders and a compacted log is read at snapshot size.
+    """
+    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
+    snapshot_id = _latest_snapshot(spark, out_dir)
+    if snapshot_id is None:
+        return merge(changes.drop("batch_id"))
+    newer = changes.where(F.col("batch_id") > F.lit(snapshot_id)).drop("batch_id")
+    base = spark.read.parquet(os.path.join(out_dir, "snapshots", f"snapshot_id={snapshot_id}"))
+    return merge(base.unionByName(newer))
+
+
+def compact(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame], upto_batch: int) -> int:
+    """Write the merged table as of ``upto_batch`` as a new snapshot and record it.
+
+    ``upto_batch`` must be a committed batch (for example the last batch of a
+    stopped ``availableNow`` run, or ``query.lastProgress["batchId"]``), so no
+    half-written batch is folded in. Nothing is removed; older snapshots and
+    changes stay until the owner expires them.
+    """
+    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
+    snapshot_id = _latest_snapshot(spark, out_dir)
+    if snapshot_id is not None and snapshot_id >= upto_batch:
+        return snapshot_id
+    if snapshot_id is None:
+        upto = merge(changes.where(F.col("batch_id") <= F.lit(upto_batch)).drop("batch_id"))
+    else:
+        base = spark.read.parquet(os.path.join(out_dir, "snapshots", f"snapshot_id={snapshot_id}"))
+        mid = changes.where((F.col("batch_id") > F.lit(snapshot_id)) & (F.col("batch_id") <= F.lit(upto_batch)))
+        upto = merge(base.unionByName(mid.drop("batch_id")))
+    upto.write.mode("errorifexists").parquet(os.path.join(out_dir, "snapshots", f"snapshot_id={upto_batch}"))
+    spark.createDataFrame([(upto_batch,)], "snapshot_id bigint").write.mode("append").parquet(
+        os.path.join(out_dir, "snapshot_manifest")
+    )
+    return upto_batch
+
+
+def last_batch(spark: SparkSession, out_dir: str) -> int | None:
+    """Largest batch id in a change log (read from partition folders only)."""
+    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
+    return changes.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
+
+
 def start_latest_ratings(
     spark: SparkSession,
     source: str,
@@ -106,9 +166,10 @@ def start_latest_ratings(
     The state store holds the current ``(ts, rating)`` per pair, updated by a
     streaming ``max``: a later time wins and, at the same time, the higher
     rating, so a late row with an older time never replaces a newer one.
-    Every batch appends the pairs it changed to ``out_dir/changes``; a replay
-    after a failure appends the same values again, which reading discards
-    (see :func:`latest_ratings_table`).
+    Every batch appends the pairs it changed to ``out_dir/changes`` (one
+    folder per batch); a replay after a failure appends the same values
+    again, which merging discards (see :func:`latest_ratings_table`), and
+    :func:`compact` folds the log into snapshots so reads stay small.
     """
     valid = _valid_stream(spark, source, max_files_per_trigger)
     current = valid.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating")).alias("cur")).select(
@@ -123,10 +184,14 @@ def start_latest_ratings(
     return writer.start()
 
 
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """Newest ``(ts, rating)`` per pair (the upsert rule)."""
+    return C.latest_per_pair(rows.select(*INGEST_COLUMNS))
+
+
 def latest_ratings_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The upserted table: for each pair, its newest change."""
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    return C.latest_per_pair(changes.select(*INGEST_COLUMNS))
+    """The upserted table: for each pair, its newest value."""
+    return merged_table(spark, out_dir, merge_latest)
 
 
 def start_item_activity(
@@ -153,10 +218,14 @@ def start_item_activity(
     return writer.start()
 
 
+def merge_counts(rows: DataFrame) -> DataFrame:
+    """Current count per movie: counts only grow, so the largest is the current one."""
+    return rows.groupBy("item_id").agg(F.max("n_ratings_item").alias("n_ratings_item"))
+
+
 def item_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current count per movie: counts only grow, so the largest change is the current one."""
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    return changes.groupBy("item_id").agg(F.max("n_ratings_item").alias("n_ratings_item"))
+    """Current count of distinct raters per movie."""
+    return merged_table(spark, out_dir, merge_counts)
 
 
 def start_request_validation(
