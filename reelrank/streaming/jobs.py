@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -97,15 +98,16 @@ def _append_changes(path: str):
     return write
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    """Batch id covered by the newest snapshot, from the one-row-per-snapshot manifest."""
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
+    """Batch id and folder of the newest recorded snapshot, from the one-row-per-snapshot manifest."""
     try:
         manifest = spark.read.parquet(os.path.join(out_dir, "snapshot_manifest"))
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return manifest.agg(F.max("snapshot_id")).first()[0]
+    row = manifest.orderBy(F.col("snapshot_id").desc(), F.col("path")).first()
+    return None if row is None else (row["snapshot_id"], row["path"])
 
 
 def merged_table(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -115,12 +117,12 @@ def merged_table(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame],
     prunes whole folders and a compacted log is read at snapshot size.
     """
     changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    snapshot_id = _latest_snapshot(spark, out_dir)
-    if snapshot_id is None:
+    snapshot = _latest_snapshot(spark, out_dir)
+    if snapshot is None:
         return merge(changes.drop("batch_id"))
+    snapshot_id, path = snapshot
     newer = changes.where(F.col("batch_id") > F.lit(snapshot_id)).drop("batch_id")
-    base = spark.read.parquet(os.path.join(out_dir, "snapshots", f"snapshot_id={snapshot_id}"))
-    return merge(base.unionByName(newer))
+    return merge(spark.read.parquet(path).unionByName(newer))
 
 
 def compact(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame], upto_batch: int) -> int:
@@ -128,28 +130,32 @@ def compact(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], Data
 
     ``upto_batch`` must be a committed batch (for example the last batch of a
     stopped ``availableNow`` run, or ``query.lastProgress["batchId"]``), so no
-    half-written batch is folded in. Nothing is removed; older snapshots and
-    changes stay until the owner expires them.
+    half-written batch is folded in. Each attempt writes its own folder and
+    is recorded in the manifest only once complete, so a compaction that dies
+    halfway leaves nothing a reader would use. Nothing is removed; older
+    snapshots and changes stay until the owner expires them.
     """
     changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    snapshot_id = _latest_snapshot(spark, out_dir)
-    if snapshot_id is not None and snapshot_id >= upto_batch:
-        return snapshot_id
-    if snapshot_id is None:
-        upto = merge(changes.where(F.col("batch_id") <= F.lit(upto_batch)).drop("batch_id"))
+    snapshot = _latest_snapshot(spark, out_dir)
+    if snapshot is not None and snapshot[0] >= upto_batch:
+        return snapshot[0]
+    upto = changes.where(F.col("batch_id") <= F.lit(upto_batch))
+    if snapshot is None:
+        rows = upto.drop("batch_id")
     else:
-        base = spark.read.parquet(os.path.join(out_dir, "snapshots", f"snapshot_id={snapshot_id}"))
-        mid = changes.where((F.col("batch_id") > F.lit(snapshot_id)) & (F.col("batch_id") <= F.lit(upto_batch)))
-        upto = merge(base.unionByName(mid.drop("batch_id")))
-    upto.write.mode("errorifexists").parquet(os.path.join(out_dir, "snapshots", f"snapshot_id={upto_batch}"))
-    spark.createDataFrame([(upto_batch,)], "snapshot_id bigint").write.mode("append").parquet(
+        rows = spark.read.parquet(snapshot[1]).unionByName(
+            upto.where(F.col("batch_id") > F.lit(snapshot[0])).drop("batch_id")
+        )
+    path = os.path.join(out_dir, "snapshots", f"upto_{upto_batch}_{uuid.uuid4().hex[:12]}")
+    merge(rows).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(upto_batch, path)], "snapshot_id bigint, path string").write.mode("append").parquet(
         os.path.join(out_dir, "snapshot_manifest")
     )
     return upto_batch
 
 
 def last_batch(spark: SparkSession, out_dir: str) -> int | None:
-    """Largest batch id in a change log (read from partition folders only)."""
+    """Largest batch id in a change log (reads no data columns)."""
     changes = spark.read.parquet(os.path.join(out_dir, "changes"))
     return changes.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
 

@@ -85,7 +85,7 @@ def test_compaction_keeps_the_table_and_prunes_old_changes(spark):
     expected = sorted(tuple(r) for r in C.clean_ratings(K.conform_ratings(_all_rows(spark))).collect())
     table = J.latest_ratings_table(spark, out)
     assert sorted(tuple(r) for r in table.collect()) == expected
-    snapshot = J._latest_snapshot(spark, out)
+    snapshot, _ = J._latest_snapshot(spark, out)
     assert snapshot == J.last_batch(spark, out)
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert f"batch_id#" in plan and f"> {snapshot})" in plan
