@@ -73,3 +73,30 @@ def test_activity_histogram_flat_and_empty(spark):
 def test_activity_summary_empty(spark):
     rows = P.activity_summary(spark.createDataFrame([], RATINGS)).collect()
     assert [(r["entity"], r["n"], r["median"]) for r in rows] == [("user", 0, None), ("item", 0, None)]
+
+
+def test_table_preview_orders_nulls_first(spark):
+    rows = [(2, "b", "x"), (1, None, "y"), (1, "a", None), (1, "a", "g"), (3, "c", "z")]
+    df = spark.createDataFrame(rows, "movieId bigint, title string, genres string")
+    out = [tuple(r) for r in P.table_preview(df, n=4).collect()]
+    assert out == [(1, 1, None, "y"), (2, 1, "a", None), (3, 1, "a", "g"), (4, 2, "b", "x")]
+
+
+def test_genre_ranks_break_ties_by_name(spark):
+    df = spark.createDataFrame(
+        [(1, "t", "Drama|Comedy"), (2, "t", "Comedy|Drama"), (3, "t", "Action"), (4, "t", "comedy")],
+        "item_id int, title string, genres string",
+    )
+    out = [tuple(r) for r in P.genre_item_counts(df).orderBy("rank").collect()]
+    assert out == [(1, "Comedy", 2), (2, "Drama", 2), (3, "Action", 1), (4, "comedy", 1)]
+
+
+def test_profile_of_whole_history(spark):
+    from reelrank.operators import views as V
+
+    rows = [(1, i, float(1 + i % 5), i) for i in range(150)]
+    df = spark.createDataFrame(rows, RATINGS)
+    whole = V.user_profile(df, last_n=None).first()
+    latest = V.user_profile(df, last_n=100).first()
+    assert whole.n_ratings == 150 and latest.n_ratings == 100
+    assert whole.worst_rating <= whole.mean_rating <= whole.best_rating
