@@ -59,7 +59,8 @@ def count_summary(counts: DataFrame, entity: str) -> DataFrame:
 
     Quartiles are the count at rank ``ceil(p * n)``. They come from the
     frequency table of distinct count values: there are at most sqrt(2N) of
-    them for N ratings, so the running sum over that table stays small while
+    them for N ratings (and, for users of clean ratings, no more than the
+    catalogue size), so the running sum over that table stays small while
     the counts themselves are never sorted.
     """
     totals = counts.agg(
