@@ -40,7 +40,9 @@ def repeated_lines(docs: DataFrame, run: Run, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    worded = lines.select("id", "line", _WORDS.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
+    # Exploded rather than filtered: a filter on the words would find them a second time.
+    enough = F.filter(F.array(_WORDS), lambda words: F.size(words) >= MIN_WORDS)
+    worded = lines.select("id", "line", F.explode(enough).alias("words")).withColumn("n", F.size("words"))
     keyed = worded.select(
         F.struct("id", "line").alias("at"),
         F.struct("n", F.xxhash64("words").alias("k1"), F.xxhash64(F.lit(3), "words").alias("k2")).alias("key"),

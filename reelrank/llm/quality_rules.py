@@ -16,12 +16,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Bit positions of the rules in the ledger. Append new rules, never renumber.
 RULES: dict[str, str] = {
-    "few_words": "n_words < 10",
-    "repeated_words": "100 * n_repeat_words > 20 * n_words",
-    "symbols": "100 * n_symbols > 10 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
-    "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
-    "capitals": "100 * n_capitals > 50 * word_chars",
+    "few_words": "m.n_words < 10",
+    "repeated_words": "100 * m.n_repeat_words > 20 * m.n_words",
+    "symbols": "100 * m.n_symbols > 10 * m.n_words",
+    "repeated_lines": "100 * m.n_dup_lines > 30 * m.n_lines",
+    "word_length": "m.word_chars < 2 * m.n_words or m.word_chars > 20 * m.n_words",
+    "capitals": "100 * m.n_capitals > 50 * m.word_chars",
 }
 
 # Rules that reject a document, by policy version.
@@ -30,26 +30,49 @@ POLICIES: dict[str, tuple[str, ...]] = {
     "v1": tuple(RULES),
 }
 
-_WINDOWS = "transform(sequence(4, n_words - 1), i -> xxhash64(words[i-4], words[i-3], words[i-2], words[i-1], words[i]))"
-_SORTED = "array_sort(windows)"
-_ANY_TWICE = "exists(transform(sorted, (x, i) -> i > 0 and x = sorted[i - 1]), x -> x)"
-# Places of five-word windows that occur more than once, in order; each covers up to five new words.
-_PLACES = "sort_array(transform(windows, (x, i) -> struct(x as h, i as i)))"
-_TWICE = (
-    "array_sort(transform(filter(placed, (x, i) -> "
-    "(i > 0 and x.h = placed[i - 1].h) or (i < size(placed) - 1 and x.h = placed[i + 1].h)), x -> x.i))"
-)
-_COVERED = (
-    "aggregate(twice, named_struct('n', 0L, 'last', -5), "
-    "(a, x) -> named_struct('n', a.n + least(5, x - a.last), 'last', x), a -> a.n)"
-)
-
 
 def _let(value: str, name: str, body: str) -> str:
     """SQL that evaluates ``value`` once per row and uses it in ``body`` as ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _measured() -> str:
+    """SQL for all measurements of a row's ``text`` and its failed rules, as one value.
+
+    It is one expression so that a filter on the result evaluates it once.
+    """
+    windows = (
+        "transform(sequence(4, size(words) - 1), "
+        "i -> xxhash64(words[i-4], words[i-3], words[i-2], words[i-1], words[i]))"
+    )
+    any_twice = _let("array_sort(windows)", "sorted", "exists(sequence(1, size(sorted) - 1), i -> sorted[i] = sorted[i - 1])")
+    # Places of five-word windows that occur more than once, in order; each covers up to five new words.
+    placed = "sort_array(transform(windows, (x, i) -> struct(x as h, i as i)))"
+    twice = (
+        "array_sort(transform(filter(placed, (x, i) -> "
+        "(i > 0 and x.h = placed[i - 1].h) or (i < size(placed) - 1 and x.h = placed[i + 1].h)), x -> x.i))"
+    )
+    covered = (
+        "aggregate(twice, named_struct('n', 0L, 'last', -5), "
+        "(a, x) -> named_struct('n', a.n + least(5, x - a.last), 'last', x), a -> a.n)"
+    )
+    repeated = _let(windows, "windows", f"if({any_twice}, {_let(placed, 'placed', _let(twice, 'twice', covered))}, 0L)")
+    lines = r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"
+    line_counts = _let(lines, "lines", "struct(size(lines) as n, size(lines) - size(array_distinct(lines)) as twice)")
+    words = "regexp_extract_all(text, '" + WORD.replace("\\", "\\\\") + "', 0)"
+    counts = _let(words, "words", f"""struct(
+        bigint(size(words)) as n_words, bigint(length(array_join(words, ''))) as word_chars,
+        bigint(regexp_count(text, '[#*$%&|<>]')) as n_symbols, {line_counts} as lines,
+        if(size(words) < 6, 0L, {repeated}) as n_repeat_words, bigint(regexp_count(text, '[A-Z]')) as n_capitals)""")
+    flat = _let(counts, "c", """struct(
+        c.n_words, c.word_chars, c.n_symbols, bigint(c.lines.n) as n_lines, bigint(c.lines.twice) as n_dup_lines,
+        c.n_repeat_words, c.n_capitals)""")
+    bits = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(RULES.values()))
+    return _let(flat, "m", f"""struct(
+        m.n_words, m.word_chars, m.n_symbols, m.n_lines, m.n_dup_lines, m.n_repeat_words, m.n_capitals,
+        {bits} as failed_rules)""")
+
+
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, measurements and ``failed_rules``, the bitmask of failed rules.
 
@@ -61,25 +84,8 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     rows are measured one by one; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn(
-        "words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    )
-    repeated = _let(_WINDOWS, "windows", f"if({_let(_SORTED, 'sorted', _ANY_TWICE)}, {_let(_PLACES, 'placed', _let(_TWICE, 'twice', _COVERED))}, 0L)")
-    lines = r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"
-    measured = words.withColumn("n_words", F.size("words")).select(
-        F.col("id").alias(id_col),
-        F.col("n_words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.expr(_let(lines, "lines", "struct(size(lines) as n, size(lines) - size(array_distinct(lines)) as twice)")).alias("lines"),
-        F.expr(f"if(n_words < 6, 0L, {repeated})").alias("n_repeat_words"),
-        F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-    )
-    flat = measured.select(
-        "*", F.col("lines.n").cast("long").alias("n_lines"), F.col("lines.twice").cast("long").alias("n_dup_lines")
-    ).drop("lines")
-    bits = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(RULES.values()))
-    return flat.withColumn("failed_rules", F.expr(bits))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    return texts.select(F.col("id").alias(id_col), F.expr(_measured()).alias("m")).select(id_col, "m.*")
 
 
 def mask(policy: str) -> int:
