@@ -104,7 +104,7 @@ def with_next_document(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     edges = texts.agg(F.percentile_approx("key", [i / n for i in range(1, n)] or [0.5], 10 * n + 100)).first()[0] or []
-    inner = sorted({float(e) for e in edges})
+    inner = sorted({float(e) for e in edges}) or [0.0]
     splits = [-float("inf"), *inner, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="as_double", outputCol="bucket")
 

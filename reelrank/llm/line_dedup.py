@@ -13,7 +13,7 @@ halves occur nowhere else are ruled out by four keys each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.quality_rules import WORD
@@ -21,8 +21,8 @@ from reelrank.llm.runs import Run
 
 MIN_WORDS = 8  # shorter lines (headings, braces, names) stay: one word is too much of them
 
-_WORDS = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-_HALVES = F.expr(
+# Hashes of the line's first and last half, also as they are in a line of one word less.
+_HALVES = (
     "array_distinct(array("
     "xxhash64(1, slice(words, 1, n div 2)), xxhash64(1, slice(words, 1, (n - 1) div 2)),"
     "xxhash64(2, slice(words, n - n div 2 + 1, n div 2)), xxhash64(2, slice(words, n - (n - 1) div 2 + 1, (n - 1) div 2))))"
@@ -31,6 +31,10 @@ _HALVES = F.expr(
 _SAME = "coalesce(nullif(array_position(zip_with(words, other, (x, y) -> x <=> y), false), 0) - 1, greatest(size(words), size(other)))"
 
 
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+
+
 def repeated_lines(docs: DataFrame, run: Run, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: ``id``, ``line`` (from 0) and where the earlier line is.
 
@@ -41,12 +45,12 @@ def repeated_lines(docs: DataFrame, run: Run, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     # Exploded rather than filtered: a filter on the words would find them a second time.
-    enough = F.filter(F.array(_WORDS), lambda words: F.size(words) >= MIN_WORDS)
+    enough = F.filter(F.array(_words()), lambda words: F.size(words) >= MIN_WORDS)
     worded = lines.select("id", "line", F.explode(enough).alias("words")).withColumn("n", F.size("words"))
     keyed = worded.select(
         F.struct("id", "line").alias("at"),
         F.struct("n", F.xxhash64("words").alias("k1"), F.xxhash64(F.lit(3), "words").alias("k2")).alias("key"),
-        _HALVES.alias("halves"),
+        F.expr(_HALVES).alias("halves"),
     )
     keyed = run.save(keyed, "lines")
     firsts = run.save(keyed.groupBy("key", "halves").agg(F.min("at").alias("first")), "firsts")
@@ -66,7 +70,7 @@ def _near(texts: DataFrame, hopeful: DataFrame, run: Run) -> DataFrame:
         texts.join(wanted, "id")
         .select("id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line"))
         .select("id", "line", F.expr("lines[line]").alias("text"))
-        .select(F.struct("id", "line").alias("at"), _WORDS.alias("words"))
+        .select(F.struct("id", "line").alias("at"), _words().alias("words"))
     )
     lines = run.save(lines, "hopeful")
     # The line without its word i: the words before it at their own places, those after it one place down.

@@ -134,10 +134,13 @@ def pack(
     aside = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(10_000)) < int(FILL * 10_000)
     kind = F.when(F.col("length") == LENGTH, 0).when(aside, -1).otherwise(F.ceil(F.col("length") / CLASS))
     known = pieces.select("uid", "length", kind.cast("int").alias("kind"))
-    counts = np.zeros(LENGTH // CLASS, int)
-    for row in known.where("kind > 0").groupBy("kind").count().collect():
-        counts[row["kind"] - 1] = row["count"]
-    places, n_sequences = _places(counts)
+    counts, tokens, spare = np.zeros(LENGTH // CLASS, int), np.zeros(LENGTH // CLASS), 0
+    for row in known.where("kind <> 0").groupBy("kind").agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).collect():
+        if row["kind"] > 0:
+            counts[row["kind"] - 1], tokens[row["kind"] - 1] = row["n"], row["tokens"]
+        else:
+            spare = row["tokens"]
+    places, n_sequences = _places(counts, tokens, spare)
     numbered = _before(known.where("kind >= 0"), ["kind"], 1, "rank")
     # Pieces beyond the last place of their class, left by rounding, join the fillers.
     seats = docs.sparkSession.createDataFrame(places, "kind int, first long, last long, each long, sequence long, slot long")
@@ -174,12 +177,20 @@ def pack(
     )
 
 
-def _places(counts: np.ndarray) -> tuple[list[tuple[int, ...]], int]:
-    """Ranges of ranks of each class and the sequences they go to; the number of sequences."""
+def _places(counts: np.ndarray, tokens: np.ndarray, spare: int) -> tuple[list[tuple[int, ...]], int]:
+    """Ranges of ranks of each class and the sequences they go to; the number of sequences.
+
+    ``tokens`` are those of each class and ``spare`` those kept aside. Where
+    long tails leave more room than these can fill, fewer sequences are built
+    from patterns, and the tails left over are cut up as well.
+    """
+    patterns = cutting_patterns(counts)
+    room = LENGTH * sum(times for times, _ in patterns)
+    share = min(1.0, 0.999 * (spare + tokens.sum()) / room) if room else 1.0
     places, taken, sequence = [], np.zeros(len(counts), int), 0
-    for times, pattern in cutting_patterns(counts):
-        slot = 0
-        for c in np.flatnonzero(pattern):
+    for times, pattern in patterns:
+        times, slot = int(times * share), 0
+        for c in np.flatnonzero(pattern) if times else ():
             each = int(pattern[c])
             to = min(int(counts[c]), int(taken[c]) + times * each)
             if to > taken[c]:

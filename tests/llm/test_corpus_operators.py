@@ -189,14 +189,25 @@ def test_packing_places_every_id_once_without_padding(docs, texts):
         assert end & (end - 1) == 0 and end <= packing.LENGTH
 
 
-def test_cutting_patterns_stay_within_a_sequence_and_the_stock():
-    counts = np.random.default_rng(2).integers(0, 500, packing.LENGTH // packing.CLASS)
+def test_cutting_patterns_stay_within_a_sequence_and_waste_little():
+    sizes = np.arange(1, packing.LENGTH // packing.CLASS + 1)
+    counts = np.random.default_rng(2).integers(0, 60_000, len(sizes)) // sizes
     used, sequences = np.zeros(len(counts), int), 0
     for times, pattern in packing.cutting_patterns(counts):
-        assert (pattern * np.arange(1, len(counts) + 1)).sum() <= len(counts)
+        assert (pattern * sizes).sum() <= len(sizes)
         used, sequences = used + times * pattern, sequences + times
-    size = (counts * np.arange(1, len(counts) + 1)).sum() / len(counts)
-    assert (np.minimum(used, counts).sum() > 0.97 * counts.sum()) and sequences < 1.01 * size
+    seated = np.minimum(used, counts)
+    assert seated.sum() > 0.97 * counts.sum()
+    assert len(sizes) * sequences < 1.01 * (seated * sizes).sum()
+
+
+@needs_tokenizers
+def test_long_tails_are_cut_rather_than_padded(spark):
+    rows = [(i, "word " * 1400) for i in range(40)]
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), path)
+    lengths = [r[1] for r in packed.groupBy("sequence_id").sum("length").collect()]
+    assert sum(lengths) == 40 * 1401 and all(n & (n - 1) == 0 for n in lengths)
 
 
 def test_fingerprints_estimate_the_overlap_of_edited_texts(docs, texts):
