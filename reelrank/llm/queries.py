@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import (
     chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats, token_store,
-)
+)
 from reelrank.sources.sinks import new_run_dir
 
 
@@ -89,4 +89,4 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "failed_rules",
-    )
+    )

@@ -103,7 +103,7 @@ def write_store(
                 "part": part, "before": before, "n_tokens": length, "width": width, "doc_ids": names,
                 "ids": np.concatenate(ids).tobytes(), "low_bits": edge.low_bits, "low": edge.low,
                 "high": edge.high, "samples": edge.samples,
-            }
+            }
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
@@ -126,7 +126,7 @@ def write_store(
         [("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("width", pa.int32()),
          ("doc_ids", pa.list_(pa.int64())), ("ids", pa.binary()), ("low_bits", pa.int32()), ("low", pa.binary()),
          ("high", pa.binary()), ("samples", pa.binary())]
-    )
+    )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, _BLOCK).write.parquet(path)
 

@@ -14,7 +14,7 @@ import pytest
 
 from reelrank.llm import (
     chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats, token_store,
-)
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, first string"
