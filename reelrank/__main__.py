@@ -1,7 +1,7 @@
 """Run one named job over a data folder.
 
     python -m reelrank JOB ROOT [--out PATH [--overwrite]] [--show N]
-    spark-submit -m reelrank ...   (or spark-submit reelrank/__main__.py ...)
+    spark-submit reelrank/__main__.py JOB ROOT ...
 
 JOB is the name of a job in ``reelrank.plans`` (for example
 ``top_rated_movies`` or ``history_requests``); ROOT is the folder holding
@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from reelrank.plans import cleaning, evaluation, modelling, profiling, serving, splitting, streams
+from reelrank.plans import cleaning, evaluation, modelling, profiling, serving, splitting, streams, trends
 
-MODULES = (cleaning, profiling, splitting, evaluation, serving, modelling, streams)
+MODULES = (cleaning, profiling, splitting, evaluation, serving, modelling, streams, trends)
 
 
 def find_job(name: str):

@@ -25,6 +25,7 @@ from reelrank.sources.sinks import shared_dir
 log = logging.getLogger(__name__)
 
 SEED = 42
+BLOCKS = 16  # user blocks and item blocks of a fit
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,17 @@ def als_estimator(
     params: AlsParams,
     seed: int = SEED,
     checkpoint_interval: int = 10,
-    num_blocks: int | None = None,
+    num_blocks: int = BLOCKS,
 ) -> ALS:
     """The ALS estimator for ``params`` over ``user_id, item_id, rating``.
 
     ``checkpoint_interval`` cuts the factor lineage every that many
     iterations when the session has a checkpoint folder, so long fits survive
-    lost executors without recomputing from the start.
+    lost executors without recomputing from the start. ``num_blocks`` is the
+    number of user blocks and of item blocks. It does not follow the cluster or
+    the input's partitions, so the same ratings give the same factors; raise it
+    for large inputs, keeping its square small (each map task holds a buffer
+    for every pair of blocks).
     """
     est = ALS(
         userCol="user_id",
@@ -76,25 +81,11 @@ def als_estimator(
         coldStartStrategy="drop",
         checkpointInterval=checkpoint_interval,
     )
-    if num_blocks:
-        est = est.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return est
-
-
-def default_blocks(ratings: DataFrame) -> int:
-    """Factor blocks per side: one per task slot, or one per input partition when there are more.
-
-    Each ALS stage runs one task per block, so a fixed small number leaves a
-    large cluster idle, and a block holds its share of the ratings in memory,
-    so the count must grow with the input (whose partitions are sized by the
-    scan and shuffle settings).
-    """
-    return max(1, ratings.sparkSession.sparkContext.defaultParallelism, ratings.rdd.getNumPartitions())
+    return est.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams(), seed: int = SEED, **kwargs) -> ALSModel:
     """Fit ALS on rating rows (eager)."""
-    kwargs.setdefault("num_blocks", default_blocks(train))
     return als_estimator(params, seed, **kwargs).fit(train.select("user_id", "item_id", "rating"))
 
 
@@ -211,13 +202,15 @@ def grid_search(
     grid: list[AlsParams] | None = None,
     seed: int = SEED,
     parallelism: int = 1,
+    known: dict[AlsParams, tuple[float | None, int]] | None = None,
 ) -> tuple[list[dict], dict]:
     """Fit every setting on ``train`` and score it on ``validation`` (eager).
 
     Returns the result rows (``rank, reg_param, max_iter, rmse_validation,
     n_scored, is_best``) in grid order and the best row: lowest RMSE, the
     first in grid order on a tie. ``parallelism`` fits that many settings
-    at once, as MLlib's tuning estimators do. Raises when no validation row
+    at once, as MLlib's tuning estimators do. ``known`` holds the validation
+    RMSE and scored rows of settings fitted before, which are not fitted again. Raises when no validation row
     can be scored.
     """
     settings = grid or param_grid()
@@ -225,8 +218,10 @@ def grid_search(
     validation = validation.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def run(params: AlsParams) -> dict:
-            model = fit_als(train, params, seed)
-            err, n = validation_rmse(model, validation)
+            if known and params in known:
+                err, n = known[params]
+            else:
+                err, n = validation_rmse(fit_als(train, params, seed), validation)
             return {**params.as_row(), "rmse_validation": err, "n_scored": n}
 
         if parallelism > 1:

@@ -27,8 +27,12 @@ def conformed_movies(spark: SparkSession, root: str) -> DataFrame:
     return K.conform_movies(tables.read_movies(spark, root))
 
 
-def clean_ratings_at(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_ratings(conformed_ratings(spark, root))
+def clean_ratings_at(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
+    """Clean ratings, only of the given users (``user_id``) if any; the others are dropped before cleaning."""
+    ratings = conformed_ratings(spark, root)
+    if users is not None:
+        ratings = ratings.join(users, "user_id", "left_semi").select(ratings.columns)
+    return C.clean_ratings(ratings)
 
 
 def clean_movies_at(spark: SparkSession, root: str) -> DataFrame:

@@ -81,9 +81,14 @@ def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_search_job(
-    spark: SparkSession, splits: DataFrame, out_dir: str | None, parallelism: int = 4, overwrite: bool = False
+    spark: SparkSession,
+    splits: DataFrame,
+    out_dir: str | None,
+    parallelism: int = 4,
+    overwrite: bool = False,
+    known: dict[A.AlsParams, tuple[float | None, int]] | None = None,
 ):
-    rows, best = A.grid_search(_train(splits), _validation(splits), A.param_grid(), parallelism=parallelism)
+    rows, best = A.grid_search(_train(splits), _validation(splits), A.param_grid(), parallelism=parallelism, known=known)
     grid = spark.createDataFrame([tuple(r[c] for c in A.GRID_SCHEMA_COLUMNS) for r in rows], A.GRID_SCHEMA)
     if out_dir:
         ordered = grid.orderBy(F.col("rmse_validation").asc_nulls_last(), "rank", "reg_param", "max_iter")
@@ -113,21 +118,23 @@ def choose_params(
 
     The prior is fitted once on train and scored on ``gate_on``: validation by
     default, or ``"test"``, which gates on test data and so lets the test split
-    steer the choice.
+    steer the choice. Its validation RMSE is found in either case, and the grid
+    takes it over instead of fitting the setting again.
     """
     bar = None if reference is None else reference + tolerance
-    rmse_prior = None
-    used = False
+    rmse_prior = rmse_validation = None
+    used, known = False, None
     if use_prior:
         model = A.fit_als(_train(splits), prior)
-        scored_on = _validation(splits) if gate_on == "validation" else _test(splits)
-        rmse_prior, _ = A.validation_rmse(model, scored_on)
+        known = {prior: A.validation_rmse(model, _validation(splits))}
+        rmse_validation = known[prior][0]
+        rmse_prior = rmse_validation if gate_on == "validation" else A.validation_rmse(model, _test(splits))[0]
         used = bar is None or (rmse_prior is not None and rmse_prior <= bar)
     grid = None
     if used:
-        chosen, rmse_chosen = prior, rmse_prior
+        chosen, rmse_chosen = prior, rmse_validation
     else:
-        grid, best = grid_search_job(spark, splits, out_dir, overwrite=overwrite)
+        grid, best = grid_search_job(spark, splits, out_dir, overwrite=overwrite, known=known)
         chosen = A.AlsParams(best["rank"], best["reg_param"], best["max_iter"])
         rmse_chosen = best["rmse_validation"]
     return {

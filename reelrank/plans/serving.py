@@ -40,6 +40,11 @@ def validated_requests(spark: SparkSession, root: str) -> DataFrame:
     return R.request_validation(tables.read_requests(spark, root))
 
 
+def history_users(validated: DataFrame) -> DataFrame:
+    """Users named by a valid history request."""
+    return R.valid_requests(validated, "ratings").select("user_id").distinct()
+
+
 REQUEST_VALIDATION_SQL = f"""WITH {REQUESTS_CTE}
 SELECT request_id, endpoint, user_id, limit_value, reason IS NULL AS valid, reason FROM validated"""
 
@@ -119,7 +124,8 @@ SELECT request_id, user_id, CAST(len(h) AS INTEGER) AS n_returned, h AS ratings
 def history_requests_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Answer valid history requests; writes quarantine and responses under ``out_dir``."""
     validated = request_validation_job(spark, root, out_dir, overwrite=overwrite)
-    answers = R.history_requests(validated, clean_ratings_at(spark, root), clean_movies_at(spark, root))
+    ratings = clean_ratings_at(spark, root, users=history_users(validated))
+    answers = R.history_requests(validated, ratings, clean_movies_at(spark, root))
     path = sinks.write_parquet(answers, os.path.join(out_dir, "history_responses"), overwrite=overwrite)
     return spark.read.parquet(path)
 
@@ -140,7 +146,8 @@ FROM users u LEFT JOIN prof p ON p.user_id = u.user_id"""
 
 def profile_requests(spark: SparkSession, root: str) -> DataFrame:
     """Profile panel over the latest 100 ratings of every user named by a valid history request."""
-    return R.profile_requests(validated_requests(spark, root), clean_ratings_at(spark, root), last_n=100)
+    validated = validated_requests(spark, root)
+    return R.profile_requests(validated, clean_ratings_at(spark, root, users=history_users(validated)), last_n=100)
 
 
 TOP_RECOMMENDATIONS_SQL = f"""WITH {STORED_CTE}

@@ -54,14 +54,15 @@ def prepared_splits(
     return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts", "split")
 
 
-def split_table(spark: SparkSession, root: str, job: str = "splits") -> DataFrame:
-    """:func:`prepared_splits` in a fresh run folder.
+def split_table(spark: SparkSession, root: str, prepared: str | None = None) -> DataFrame:
+    """Clean ratings labelled by time: a plan over the raw log, or the table at ``prepared``.
 
-    Jobs that read the splits several times (metrics, baselines, reports)
-    start from this written table, so the deduplication and the cutoffs run
-    once and each consumer scans only the split folders it needs.
+    ``prepared`` is a table written by :func:`prepared_splits`; with it, the
+    deduplication and the cutoffs are not computed again. Nothing is written.
     """
-    return prepared_splits(spark, root, sinks.new_run_dir(spark, job))
+    if prepared:
+        return spark.read.parquet(prepared).select("user_id", "item_id", "rating", "ts", "split")
+    return splits_at(spark, root)
 
 
 TIME_CUTOFFS_SQL = f"WITH {CUTOFFS_CTE} SELECT t80, t90 FROM cutoffs"
@@ -110,7 +111,7 @@ FROM names n LEFT JOIN per p ON p.split = n.split CROSS JOIN total t ORDER BY n.
 
 def split_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, share and time range of each temporal split."""
-    return S.split_report(split_table(spark, root, "split_report"))
+    return S.split_report(split_table(spark, root))
 
 
 SPLIT_CARDINALITY_SQL = f"""WITH {SPLITS_CTE},
@@ -123,7 +124,7 @@ FROM names n LEFT JOIN per p ON p.split = n.split ORDER BY n.o"""
 
 def split_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct users and distinct movies per temporal split."""
-    return S.split_cardinality(split_table(spark, root, "split_cardinality"))
+    return S.split_cardinality(split_table(spark, root))
 
 
 HASH_SPLIT_SQL = f"""WITH {CLEAN_RATINGS_CTE}
@@ -148,7 +149,7 @@ SELECT * FROM splits WHERE split = 'train' UNION ALL SELECT * FROM splits WHERE
 
 def union_train_validation(spark: SparkSession, root: str) -> DataFrame:
     """Train and validation rows together, the input of the final fit."""
-    return S.union_train_validation(split_table(spark, root, "union_train_validation"))
+    return S.union_train_validation(split_table(spark, root))
 
 
 COLD_ROWS_REPORT_SQL = f"""WITH {SPLITS_CTE},
@@ -165,7 +166,7 @@ SELECT n_test, n_scorable, n_cold_user, n_cold_item, n_test - n_scorable AS n_dr
 
 def cold_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Test ratings a train + validation model can score, and those dropped as cold."""
-    return S.cold_rows_report(split_table(spark, root, "cold_rows_report"))
+    return S.cold_rows_report(split_table(spark, root))
 
 
 EXPLORE_AND_SPLIT_SQL = SPLIT_REPORT_SQL

@@ -34,7 +34,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: str | None, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: str | None, fmt: str = "parquet", multi_line: bool = True
 ) -> DataFrame:
     """Read one table, with a declared schema unless ``schema`` is None.
 
@@ -42,12 +42,14 @@ def read_table(
     doubled quotes inside quoted fields, so titles holding quotes and commas
     survive the trip. Without a schema, CSV column types are inferred, which
     costs an extra pass over the files; Parquet carries its own schema.
+    ``multi_line`` allows line breaks inside CSV fields, at the price of one
+    task per file; without it, large files are split.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        options = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+        options = {"header": True, "quote": '"', "escape": '"', "multiLine": multi_line}
         if schema is None:
             options["inferSchema"] = True
         return reader.csv(path, **options)
@@ -56,7 +58,8 @@ def read_table(
 
 def read_named(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a known table (ratings, movies, links, lookup_requests) from ``root``."""
-    return read_table(spark, table_path(root, name, fmt), SCHEMAS[name], fmt)
+    # Only titles can hold line breaks.
+    return read_table(spark, table_path(root, name, fmt), SCHEMAS[name], fmt, multi_line=name == "movies")
 
 
 def read_ratings(spark: SparkSession, root: str) -> DataFrame:
