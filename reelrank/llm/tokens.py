@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 from reelrank.llm import arrays
 
-BLOCK = 1 << 23  # text bytes encoded at a time
-KNOWN = 2_000_000  # distinct parts remembered in one Python worker
+BLOCK = 1 << 22  # text bytes encoded at a time
+KNOWN = 1_500_000  # distinct parts remembered in one Python worker
 
 _SPACE, _LETTER, _SIGN, _PLAIN = (np.zeros(256, bool) for _ in range(4))
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
