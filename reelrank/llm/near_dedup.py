@@ -8,6 +8,11 @@ neighbours share adapts to the region: where documents crowd, neighbours agree
 on more of the label, and elsewhere on fewer. Candidates are confirmed on the
 full shingle sets, and links are followed to whole groups.
 
+In a crowded region a document's nearest neighbours need not be the ones it is
+linked with. Where candidates of different groups only just fail, the groups
+around them are sorted again by other labels and compared with far more
+neighbours, this time by their signatures, before the likeliest are confirmed.
+
 The orders are range-sorted over the cluster, so a group of copies that holds a
 third of the corpus spreads over many tasks, and each document compares with a
 fixed number of neighbours whatever the size of its group.
@@ -19,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +36,14 @@ TREES = 20  # sorted orders
 DEPTH = 8  # hashes in a label
 SHARED = 2  # hashes that neighbours must share to be candidates
 NEAREST = 4  # neighbours on each side in each order
+CLOSE = 15  # points of overlap below the threshold at which two groups are looked at again
+ORDERS = 10  # sorted orders of that second look
+TILE = 128  # neighbours on each side in it, at least on one side
+LIKELIEST = 3  # partners in other groups confirmed for each document and order
+DOUBT = 6  # points by which a signature may underrate the overlap (two standard deviations)
+
+
+SETS = "id long, n long, key binary, labels array<binary>, sketch binary"
 
 
 def near_duplicates(
@@ -50,13 +64,18 @@ def near_duplicates(
     """
     run = Run(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = run.save(texts.mapInArrow(_signer(width), "id long, n long, key binary, labels array<binary>"), "sets")
+    sets = run.save(texts.mapInArrow(_signer(width), SETS), "sets")
     equal = sets.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("first"))
     equal = run.save(equal, "equal")
     firsts = sets.join(equal.select("key", F.col("first").alias("id")), ["key", "id"], "left_semi")
     labels = firsts.select("id", F.posexplode("labels").alias("tree", "label"))
-    links = _confirm(_candidates(labels, run), texts, width, percent)
-    groups = connected_components(links, run)
+    checked = run.save(_confirm(_candidates(labels, run), texts, width, percent), "checked")
+    groups = run.save(connected_components(checked.where("linked"), run), "groups")
+    again = run.save(_crowded(checked.where("not linked"), firsts, groups), "crowded")
+    if not again.isEmpty():
+        found = _confirm(_likeliest(again, run, percent), texts, width, percent).where("linked")
+        joined = connected_components(_between_groups(found, groups), Run(run.spark, "near-duplicates"))
+        groups = _merge(groups, joined)
     own = equal.join(groups, F.col("first") == F.col("node"), "left").select(
         "key", F.coalesce("component", "first").alias("component")
     )
@@ -99,8 +118,9 @@ def _signer(width: int):
                         pa.array(sizes),
                         pa.array([x.tobytes() for x in keys], pa.binary()),
                         pa.ListArray.from_arrays(places, label),
+                        pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary()),
                     ],
-                    ["id", "n", "key", "labels"],
+                    ["id", "n", "key", "labels", "sketch"],
                 )
 
     return sign
@@ -167,7 +187,7 @@ def _candidates(labels: DataFrame, run: Run) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough."""
+    """The pairs whose full shingle sets overlap enough (``linked``), or only just fail."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
     left = wanted.select(F.col("id").alias("a"), F.col("text").alias("left"))
@@ -175,15 +195,19 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
+            linked, close = np.zeros(len(batch), bool), np.zeros(len(batch), bool)
             one = arrays.text_shingles(batch.column(2), width)
             two = _each(arrays.text_shingles(batch.column(3), width))
             for row, (x, y) in enumerate(zip(_each(one), two)):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep[row] = 100 * shared >= percent * (len(x) + len(y) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+                union = len(x) + len(y) - shared
+                linked[row] = 100 * shared >= percent * union
+                close[row] = 100 * shared >= (percent - CLOSE) * union
+            found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked)], ["a", "b", "linked"])
+            yield found.filter(pa.array(close))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return both.mapInArrow(overlap, "a long, b long, linked boolean")
 
 
 def _each(found) -> Iterator[np.ndarray]:
@@ -191,3 +215,74 @@ def _each(found) -> Iterator[np.ndarray]:
     for at, to, hashes, starts in found:
         for k in range(to - at):
             yield np.unique(hashes[starts[k] : starts[k + 1]])
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of documents as pairs of the groups that they belong to, without those inside one group."""
+    for end in ("a", "b"):
+        own = groups.select(F.col("node").alias(end), F.col("component").alias("own"))
+        pairs = pairs.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")
+    return pairs.select("a", "b").where("a <> b").distinct()
+
+
+def _merge(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """Groups after some of them were joined: ``joined`` gives their nodes' new component."""
+    new = joined.select(F.col("node").alias("component"), F.col("component").alias("new"))
+    moved = groups.join(new, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+    return moved.union(joined.join(groups, "node", "left_anti").select("node", "component"))
+
+
+def _crowded(close: DataFrame, firsts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents of all groups that came close to another group, with their labels and sketches."""
+    touched = _between_groups(close, groups).select(F.explode(F.array("a", "b")).alias("component")).distinct()
+    own = groups.select(F.col("node").alias("id"), "component")
+    placed = firsts.join(own, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return placed.join(touched, "component", "left_semi").select("id", "component", "labels", "sketch")
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with their partition and their place in it."""
+    part, at = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        place = np.arange(at, at + len(batch))
+        at += len(batch)
+        columns = [*batch.columns, pa.array(np.full(len(batch), part)), pa.array(place)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "component", "sketch", "part", "place"])
+
+
+def _likeliest(docs: DataFrame, run: Run, percent: int) -> DataFrame:
+    """Likeliest links between groups, judged by signatures among many neighbours in sorted order.
+
+    Each order is cut into tiles of ``TILE`` rows, and each tile is compared
+    with itself and the one before it, so no task holds more than two of them.
+    """
+    half = 2 * DEPTH  # bytes; labels are sorted by their second half first, which gives other orders than before
+    turned = F.concat(F.substring("label", half + 1, half), F.substring("label", 1, half))
+    orders = docs.select("id", "component", "sketch", F.posexplode(F.slice("labels", 1, ORDERS)).alias("tree", "label"))
+    orders = orders.withColumn("label", turned).repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
+    numbered = orders.select("id", "component", "sketch").mapInArrow(
+        _number, "id long, component long, sketch binary, part long, place long"
+    )
+    numbered = run.save(numbered, "numbered")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    starts = numbered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    tile = F.floor((F.col("start") + F.col("place")) / TILE)
+    tiles = numbered.join(starts, "part").select("id", "component", "sketch", F.posexplode(F.array(tile, tile + 1)).alias("later", "tile"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, group, later = (rows[c].to_numpy() for c in ("id", "component", "later"))
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        _, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
+        size = sizes[at]
+        left, right = [], []
+        for k in range(len(rows)):
+            # The smaller group looks for partners in the larger one.
+            other = np.flatnonzero((group != group[k]) & (size >= size[k]) & ((later == 0) | (later[k] == 0)))
+            like = 100 * (sketch[other] == sketch[k]).mean(axis=1) if len(other) else np.empty(0)
+            best = np.argsort(-like, kind="stable")[:LIKELIEST]
+            best = other[best[like[best] >= percent - DOUBT]]
+            left.append(np.minimum(ids[best], ids[k]))
+            right.append(np.maximum(ids[best], ids[k]))
+        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+    return run.save(tiles.groupBy("tile").applyInArrow(compare, "a long, b long").distinct(), "likeliest")

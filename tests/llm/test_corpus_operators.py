@@ -63,8 +63,7 @@ def shingles(text: str | None, width: int) -> set:
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
-    sets = {i: shingles(t, 2) for i, t in texts.items()}
+def groups_by_all_pairs(sets: dict[int, set]) -> dict[int, int]:
     group = {i: i for i in sets}
 
     def top(i):
@@ -77,8 +76,30 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = sorted((top(a), top(b)))
                 group[y] = x
+    return {i: top(i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    sets = {i: shingles(t, 2) for i, t in texts.items()}
+    want = groups_by_all_pairs(sets)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs, width=2).collect()}
-    assert got == {i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
+    assert got == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()}
+
+
+def test_near_duplicates_in_a_crowded_region(spark):
+    """Many edited copies of one made-up text, most of them too far apart to be linked with each other."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    rows = []
+    for i in range(400):
+        own = list(base)
+        for _ in range(rng.choice([2, 8, 14, 18])):
+            own[rng.randrange(200)] = f"x{rng.randrange(5000)}"
+        rows.append((i, " ".join(own)))
+    want = groups_by_all_pairs({i: shingles(t, 2) for i, t in rows})
+    assert 1 < len(set(want.values())) < 400
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == want
 
 
 def test_repeated_lines_match_a_scan_in_order(docs, texts):
