@@ -201,7 +201,7 @@ def prepare_parquet_job(
     for name in ("ratings", "movies"):
         source = tables.table_path(source_root, name, fmt)
         try:
-            df = tables.read_table(spark, source, tables.SCHEMAS[name], fmt)
+            df = tables.read_named(spark, source_root, name, fmt)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -75,26 +78,37 @@ def write_parquet(
     return path
 
 
+# What makes a field need quotes: a quote, separator or line break inside, or white space at an edge.
+_NEEDS_QUOTES = '(?U)[",\\r\\n]|^\\s|\\s$|^$'
+
+
+def _csv_field(value: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(value, F.lit("")))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bool = False) -> str:
     """Write ``df`` as UTF-8 CSV with a header at ``path`` (existing output only replaced on ``overwrite``).
 
     Fields holding the quote character, the separator, a line break or edge
     white space are quoted with inner quotes doubled, so a reader using the
     same convention gets every string back unchanged. Empty strings are
-    written as ``""`` and nulls as nothing, so the two stay apart.
+    written as ``""`` and nulls as nothing, so the two stay apart. Spark's own
+    CSV writer leaves edge white space bare, so the lines are put together here
+    and written as text: the files are named ``part-*.txt``.
     ``single_file`` gathers the output into one file; it is off by default
     because it funnels all rows through one task.
     """
+    names = ",".join('"' + c.replace('"', '""') + '"' if re.search('[",\\r\\n]|^\\s|\\s$', c) else c for c in df.columns)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"value": [names]})
+        for batch in batches:  # named anew, so that all have the header's schema
+            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
+
     out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode(write_mode(overwrite))
-        .options(**CSV_OPTIONS)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", '""')
-        .option("nullValue", "")
-        .csv(path)
-    )
+    line = F.concat_ws(",", *[_csv_field(F.col(f"`{c}`").cast("string")) for c in df.columns])
+    out.select(line.alias("value")).mapInArrow(with_header, "value string").write.mode(write_mode(overwrite)).text(path)
     return path
 
 

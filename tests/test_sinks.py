@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from reelrank.plans.cleaning import prepare_parquet_job
 from reelrank.plans.evaluation import EXPORT_SCHEMA, export_recommendations_job
 from reelrank.sources import sinks, tables
 
@@ -28,6 +29,33 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sinks.read_csv(spark, path, "item_id int, title string, genres string").count() == 2
 
 
+def test_csv_files_quote_only_what_needs_it(spark):
+    # Titles made up for the test.
+    rows = [(1, " lead"), (2, "trail "), (3, "plain title"), (4, ""), (5, None), (6, 'a "b"')]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    sinks.write_csv(spark.createDataFrame(rows, "item_id int, title string"), path, single_file=True)
+    (name,) = [f for f in os.listdir(path) if f.startswith("part-")]
+    with open(os.path.join(path, name), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "item_id,title"
+    assert sorted(lines[1:]) == ['1," lead"', '2,"trail "', "3,plain title", '4,""', "5,", '6,"a ""b"""']
+
+
+def test_delivered_csv_becomes_parquet(spark):
+    # Movies and ratings made up for the test.
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    with open(os.path.join(folder, "movies.csv"), "w", encoding="utf-8") as fh:
+        fh.write('movieId,title,genres\n1,"Say ""Hi"", Bob (1999)",Comedy|Drama\n2,"Two\nlines",\n')
+    with open(os.path.join(folder, "ratings.csv"), "w", encoding="utf-8") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,1,3.5,964982703\n2,2,,964981247\n")
+    counts = prepare_parquet_job(spark, folder, os.path.join(folder, "out"), fmt="csv")
+    assert {r["table"]: r.n_rows for r in counts.collect()} == {"ratings": 2, "movies": 2}
+    movies = spark.read.parquet(os.path.join(folder, "out", "movies")).collect()
+    assert sorted(tuple(r) for r in movies) == [(1, 'Say "Hi", Bob (1999)', "Comedy|Drama"), (2, "Two\nlines", None)]
+    ratings = spark.read.parquet(os.path.join(folder, "out", "ratings")).collect()
+    assert sorted(tuple(r) for r in ratings) == [(1, 1, 3.5, 964982703), (2, 2, None, 964981247)]
+
+
 def test_reading_delivered_csv_line(spark):
     folder = tempfile.mkdtemp(prefix="movies-")
     with open(os.path.join(folder, "movies.csv"), "w", encoding="utf-8") as fh:
@@ -51,7 +79,7 @@ def test_export_sorted_and_single_file(spark):
     )
     out = tempfile.mkdtemp(prefix="export-")
     _, csv_path = export_recommendations_job(recs, out, single_file=True)
-    files = [f for f in os.listdir(csv_path) if f.endswith(".csv")]
+    files = [f for f in os.listdir(csv_path) if f.startswith("part-")]
     assert len(files) == 1
     back = sinks.read_csv(spark, csv_path, EXPORT_SCHEMA).collect()
     assert [(r.user_id, r.rank) for r in back] == [(1, 1), (2, 1), (2, 2)]
