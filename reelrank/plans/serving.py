@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import requests as R
 from reelrank.operators import views as V
 from reelrank.plans.cleaning import CLEAN_MOVIES_CTE, CLEAN_RATINGS_CTE, clean_movies_at, clean_ratings_at
 from reelrank.plans.evaluation import BASELINE_CTE, stored_recommendations
+from reelrank.plans.modelling import batch_recommend_job
 from reelrank.sources import sinks, tables
 
 REQUESTS_CTE = """req AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(user_ref) AS user_ref,
@@ -91,10 +93,21 @@ SELECT request_id, user_id,
 FROM served"""
 
 
-def recommendation_requests_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
-    """Answer valid recommendation requests; writes quarantine and responses under ``out_dir``."""
+def recommendation_requests_job(
+    spark: SparkSession, root: str, out_dir: str, export: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Answer valid recommendation requests; writes quarantine and responses under ``out_dir``.
+
+    ``export`` is the Parquet folder of exported model recommendations to
+    answer from; without it, the baseline lists are used.
+    """
     validated = request_validation_job(spark, root, out_dir, overwrite=overwrite)
-    answers = R.recommendation_requests(validated, stored_recommendations(spark, root))
+    if export is None:
+        stored = stored_recommendations(spark, root)
+    else:
+        score = F.col("predicted_rating").cast("double").alias("score")
+        stored = spark.read.parquet(export).select("user_id", "item_id", "title", score, "rank")
+    answers = R.recommendation_requests(validated, stored)
     path = sinks.write_parquet(answers, os.path.join(out_dir, "recommendation_responses"), overwrite=overwrite)
     return spark.read.parquet(path)
 
@@ -104,6 +117,13 @@ def recommendation_requests(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_requests_job(spark, root, sinks.new_run_dir(spark, "recommendation_requests"), overwrite=True)
 
 
+def model_recommendation_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Train and export the model's lists, then answer every logged recommendation request from the export."""
+    run = sinks.new_run_dir(spark, "model_recommendation_requests")
+    batch_recommend_job(spark, root, run)
+    return recommendation_requests_job(spark, root, os.path.join(run, "answers"), export=os.path.join(run, "parquet"))
+
+
 HISTORY_CTE = f"""{CLEAN_RATINGS_CTE}, {CLEAN_MOVIES_CTE},
 latest AS (SELECT r.user_id, r.item_id, m.title, r.rating, r.ts,
                   strftime(make_timestamp(r.ts * 1000000), '%Y-%m-%d') AS date,
