@@ -25,20 +25,14 @@ def valid_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RA
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest ``ts``, then the higher rating.
 
-    A grouped ``max`` over ``(ts, rating)`` rather than a window: it combines
+    Two grouped aggregates over plain values rather than a window or a ``max``
+    of ``(ts, rating)``: both hash instead of sorting the log, and combine
     map-side, so repeated rows and re-ratings (a bulk account may re-rate the
-    whole catalogue many times) shrink before the shuffle, and the result does
+    whole catalogue many times) shrink before each shuffle. The result does
     not depend on row order.
     """
-    latest = ratings.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("ts", "rating")).alias("_latest")
-    )
-    return latest.select(
-        "user_id",
-        "item_id",
-        F.col("_latest.rating").alias("rating"),
-        F.col("_latest.ts").alias("ts"),
-    )
+    highest = ratings.groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating"))
+    return highest.groupBy("user_id", "item_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
 
 
 def clean_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING) -> DataFrame:
