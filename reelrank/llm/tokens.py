@@ -4,12 +4,16 @@ Tokenizers of this kind first split a text and then encode every part by itself,
 so a text can be cut where such a split is certain: before white space, and
 between an ASCII letter and ASCII punctuation. Each distinct part of a block is
 encoded once, by the library, and parts met before come from a bounded memory.
+Where the tokenizer itself ignores case or the kind of white space, these are
+made equal first, so that more parts are known.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +53,24 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size()
+        rules = json.loads(self.tokenizer.to_str())["normalizer"] or {}
+        rules = rules.get("normalizers", [rules])
+        self.lower = any(rule.get("type") == "Lowercase" for rule in rules)
+        self.one_space = any(rule.get("pattern") == {"Regex": r"\s+"} and rule["content"] == " " for rule in rules)
         self._forget()
 
     def _forget(self) -> None:
         self.parts = pa.array([], pa.large_string())
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _folded(self, block: np.ndarray) -> np.ndarray:
+        """The block with what the tokenizer does not tell apart made equal, byte for byte."""
+        if self.lower:
+            capital = (block >= 0x41) & (block <= 0x5A)
+            capital[:-1] &= block[1:] < 0x80  # an accent that follows may join with capitals only
+            block = np.where(capital, block + np.uint8(0x20), block)
+        return np.where(_SPACE[block], np.uint8(0x20), block) if self.one_space else block
+
     def _places(self, parts: pa.Array) -> np.ndarray:
         """Where the parts' ids are remembered, after encoding those not met before."""
         if len(self.parts) + len(parts) > KNOWN:
@@ -62,9 +78,9 @@ class Encoder:
         place = pc.index_in(parts, value_set=self.parts)
         new = parts.filter(pc.is_null(place))
         if len(new):
-            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)]
             ends = self.starts[-1] + np.cumsum([len(x) for x in encoded])
-            fresh = np.fromiter((i for x in encoded for i in x), np.uint32)
+            fresh = np.fromiter(chain.from_iterable(encoded), np.uint32)
             self.ids, self.starts = np.concatenate([self.ids, fresh]), np.concatenate([self.starts, ends])
             first = len(self.parts)
             self.parts = pa.concat_arrays([self.parts, new])
@@ -77,7 +93,7 @@ class Encoder:
         """For each block of texts: its range of rows, all ids, and where each text's ids start."""
         data, starts = arrays.buffers(column)
         for at, to in arrays.blocks(starts, BLOCK):
-            block, begin = data[starts[at] : starts[to]], starts[at : to + 1] - starts[at]
+            block, begin = self._folded(data[starts[at] : starts[to]]), starts[at : to + 1] - starts[at]
             cut = _cuts(block)
             cut[begin[:-1][begin[:-1] < len(block)]] = True
             edges = np.append(np.flatnonzero(cut), len(block))

@@ -10,11 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import (
     chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats, token_store,
 )
+from reelrank.llm.tokens import Encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, first string"
@@ -181,6 +183,23 @@ def test_token_store_gives_back_every_id_in_order(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_tokens_equal_those_of_whole_texts(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, name)
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    # Made up for the test: accents that join with one case only, and every kind of white space.
+    signs = ["A", "h", "H", "T", "\u0331", "\u0301", "\u0130", "É", "ß", "'S", "'s", ".", "9", "中", "\u00a0", "\u2003", *" \t\n\x0b\x0c\r"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(3000)]
+    for at, to, ids, starts in Encoder(path).encode(pa.array(texts)):
+        for k in range(at, to):
+            assert ids[starts[k - at] : starts[k - at + 1]].tolist() == plain.encode(texts[k], add_special_tokens=False).ids
+
+
 def test_boundaries_select_any_value():
     values = np.sort(np.random.default_rng(1).integers(0, 1_000_000, 5000))
     for part in (values, values[:1], np.array([0, 0, 7]), np.array([5_000_000_000])):
