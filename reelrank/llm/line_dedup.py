@@ -1,10 +1,12 @@
-"""Near-duplicate lines by a deletion-neighbourhood join, in built-in SQL only.
+"""Repeated lines by a hash group-by and a deletion-neighbourhood join, in built-in SQL only.
 
-Two lines are near when one changed, added or missing word turns one into the
-other. Deleting each word of a line in turn gives its deletion neighbourhood;
-near lines share a member of it. Members are joined as hashed keys, and for each
-key only the earliest line is carried on, so a line shape that fills a third of
-the corpus ("Page 7 of 12") costs one row per key, not a row per pair.
+Exact repeats are found at every length, by grouping hashes of the lines. Two
+lines of ``MIN_WORDS`` words or more are also near when one changed, added or
+missing word turns one into the other. Deleting each word of such a line in turn
+gives its deletion neighbourhood; near lines share a member of it. Members are
+joined as hashed keys, and for each key only the earliest line is carried on, so
+a line shape that fills a third of the corpus costs one row per key, not a row
+per pair.
 
 Deletion variants are only made for lines that can have a partner: one edit
 leaves either the first or the second half of a line as it was, so lines whose
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.quality_rules import WORD
 from reelrank.llm.runs import Run
 
-MIN_WORDS = 8  # shorter lines (headings, braces, names) stay: one word is too much of them
+MIN_WORDS = 8  # shorter lines (headings, names) only repeat exact copies: one word is too much of them
 
 # Hashes of the line's first and last half, also as they are in a line of one word less.
 _HALVES = (
@@ -40,21 +42,22 @@ def repeated_lines(docs: DataFrame, run: Run, id_col: str = "doc_id", text_col:
 
     Lines are compared as sequences of words, so white space does not matter.
     Earlier means a smaller id, then a smaller line number, judged on the
-    input. Lines of fewer than ``MIN_WORDS`` words are never listed.
+    input. Lines of fewer than ``MIN_WORDS`` words are listed if they equal an
+    earlier one; lines without words, which part paragraphs, never are.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     # Exploded rather than filtered: a filter on the words would find them a second time.
-    enough = F.filter(F.array(_words()), lambda words: F.size(words) >= MIN_WORDS)
-    worded = lines.select("id", "line", F.explode(enough).alias("words")).withColumn("n", F.size("words"))
+    some = F.filter(F.array(_words()), lambda words: F.size(words) > 0)
+    worded = lines.select("id", "line", F.explode(some).alias("words")).withColumn("n", F.size("words"))
     keyed = worded.select(
         F.struct("id", "line").alias("at"),
         F.struct("n", F.xxhash64("words").alias("k1"), F.xxhash64(F.lit(3), "words").alias("k2")).alias("key"),
-        F.expr(_HALVES).alias("halves"),
+        F.when(F.col("n") >= MIN_WORDS, F.expr(_HALVES)).alias("halves"),
     )
     keyed = run.save(keyed, "lines")
-    firsts = run.save(keyed.groupBy("key", "halves").agg(F.min("at").alias("first")), "firsts")
-    equal = keyed.select("key", "at").join(firsts.select("key", "first"), "key").where("at <> first").select("at", "first")
+    firsts = run.save(keyed.groupBy("key", "halves").agg(F.min("at").alias("first"), F.count("*").alias("lines")), "firsts")
+    equal = keyed.select("key", "at").join(firsts.where("lines > 1").select("key", "first"), "key").where("at <> first").select("at", "first")
 
     halves = firsts.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
@@ -110,8 +113,9 @@ def _near(texts: DataFrame, hopeful: DataFrame, run: Run) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents without lines that repeat an earlier line, or differ from one in a single word.
 
-    The earliest such line stays. Returns every input row and column with its
-    text rewritten, plus ``n_lines_dropped``. A null text stays null, a text
+    Only lines of ``MIN_WORDS`` words or more are compared up to a word; equal
+    lines go at any length, but for those without words. The earliest such line
+    stays. Returns every input row and column with its text rewritten, plus ``n_lines_dropped``. A null text stays null, a text
     that loses every line becomes empty, and a text that loses none is
     returned as it was. Rows that repeat an id, or have none, are taken as one
     document: a line that both hold at the same place is not a repeat.

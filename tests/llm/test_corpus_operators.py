@@ -105,16 +105,20 @@ def test_near_duplicates_in_a_crowded_region(spark):
 
 
 def test_repeated_lines_match_a_scan_in_order(docs, texts):
-    dropped, lines, wholes, changed, shorter = {}, 0, {}, {}, {}
+    dropped, lines, seen, wholes, changed, shorter = {}, 0, set(), {}, {}, {}
     for i, text in texts.items():
         for k, line in enumerate((text or "").split("\n")):
             words = tuple(WORD.findall(line))
+            if words in seen:
+                dropped.setdefault(i, set()).add(k)
+            if words:
+                lines += 1
+                seen.add(words)
             if len(words) < line_dedup.MIN_WORDS:
                 continue
             less = [words[:j] + words[j + 1 :] for j in range(len(words))]
-            if words in wholes or words in shorter or any(x in wholes or (x, j) in changed for j, x in enumerate(less)):
+            if words in shorter or any(x in wholes or (x, j) in changed for j, x in enumerate(less)):
                 dropped.setdefault(i, set()).add(k)
-            lines += 1
             wholes[words] = True
             for j, x in enumerate(less):
                 changed[x, j] = shorter[x] = True
@@ -128,6 +132,12 @@ def test_repeated_lines_match_a_scan_in_order(docs, texts):
         assert (r.id, r.first) == ("x", "y")
 
 
+def test_short_lines_go_only_if_they_equal_an_earlier_one(spark):
+    rows = [(1, "Read more\n\n漢字漢字漢字漢字\none two"), (2, "Read  more\n\n漢字漢字漢字漢字\none three\nRead"), (3, "one two\nend")]
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines_dropped) for r in cut} == {1: (rows[0][1], 0), 2: ("\none three\nRead", 2), 3: ("end", 1)}
+
+
 def test_repeats_match_every_50_byte_string(docs, texts):
     first, want = {}, {}
     for i, text in texts.items():
