@@ -9,13 +9,17 @@ on more of the label, and elsewhere on fewer. Candidates are confirmed on the
 full shingle sets, and links are followed to whole groups.
 
 In a crowded region a document's nearest neighbours need not be the ones it is
-linked with. Where candidates of different groups only just fail, the groups
-around them are sorted again by other labels and compared with far more
-neighbours, this time by their signatures, before the likeliest are confirmed.
+linked with. Where candidates of different groups only just fail, the links
+between the groups around them are found exactly: two sets that overlap enough
+share one of their rarest shingles, so documents are joined on those. Bounds on
+the overlap, which no linked pair fails, rule out most pairs before the full
+sets are compared.
 
 The orders are range-sorted over the cluster, so a group of copies that holds a
 third of the corpus spreads over many tasks, and each document compares with a
-fixed number of neighbours whatever the size of its group.
+fixed number of neighbours there whatever the size of its group. The exact join
+has no such bound: different groups that share a template are compared pair by
+pair, spread over tasks by slices.
 """
 
 from __future__ import annotations
@@ -24,7 +28,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +40,12 @@ DEPTH = 8  # hashes in a label
 SHARED = 2  # hashes that neighbours must share to be candidates
 NEAREST = 4  # neighbours on each side in each order
 CLOSE = 15  # points of overlap below the threshold at which two groups are looked at again
-ORDERS = 10  # sorted orders of that second look
-TILE = 128  # neighbours on each side in it, at least on one side
-LIKELIEST = 3  # partners in other groups confirmed for each document and order
-DOUBT = 6  # points by which a signature may underrate the overlap (two standard deviations)
+CELLS = 1 << 20  # counters that tell rare shingles from common ones
+BITS = 1024  # parities of a set's shingles, which bound how far two sets are apart
+SLICE = 4096  # documents with the same shingle that one task holds
 
 
-SETS = "id long, n long, key binary, labels array<binary>, sketch binary"
+SETS = "id long, n long, key binary, labels array<binary>"
 
 
 def near_duplicates(
@@ -73,9 +75,13 @@ def near_duplicates(
     groups = run.save(connected_components(checked.where("linked"), run), "groups")
     again = run.save(_crowded(checked.where("not linked"), firsts, groups), "crowded")
     if not again.isEmpty():
-        found = _confirm(_likeliest(again, run, percent), texts, width, percent).where("linked")
-        joined = connected_components(_between_groups(found, groups), Run(run.spark, "near-duplicates"))
-        groups = _merge(groups, joined)
+        pairs = run.save(_sharing(again, texts, run, width, percent), "sharing")
+        # One link joins two groups, so their closest pair goes first; then all pairs of groups still apart.
+        ends = _with_groups(pairs, groups).groupBy(F.least("own_a", "own_b"), F.greatest("own_a", "own_b"))
+        closest = ends.agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        groups = run.save(_joined(groups, _confirm(closest, texts, width, percent), run), "closer")
+        rest = _with_groups(pairs, groups).where("own_a <> own_b").select("a", "b")
+        groups = _joined(groups, _confirm(rest, texts, width, percent), run)
     own = equal.join(groups, F.col("first") == F.col("node"), "left").select(
         "key", F.coalesce("component", "first").alias("component")
     )
@@ -118,9 +124,8 @@ def _signer(width: int):
                         pa.array(sizes),
                         pa.array([x.tobytes() for x in keys], pa.binary()),
                         pa.ListArray.from_arrays(places, label),
-                        pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary()),
                     ],
-                    ["id", "n", "key", "labels", "sketch"],
+                    ["id", "n", "key", "labels"],
                 )
 
     return sign
@@ -217,12 +222,23 @@ def _each(found) -> Iterator[np.ndarray]:
             yield np.unique(hashes[starts[k] : starts[k + 1]])
 
 
-def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents as pairs of the groups that they belong to, without those inside one group."""
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of documents with the groups that they belong to, ``own_a`` and ``own_b``."""
     for end in ("a", "b"):
         own = groups.select(F.col("node").alias(end), F.col("component").alias("own"))
-        pairs = pairs.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")
-    return pairs.select("a", "b").where("a <> b").distinct()
+        pairs = pairs.join(own, end, "left").withColumn(f"own_{end}", F.coalesce("own", end)).drop("own")
+    return pairs
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of documents as pairs of the groups that they belong to, without those inside one group."""
+    return _with_groups(pairs, groups).where("own_a <> own_b").select(F.col("own_a").alias("a"), F.col("own_b").alias("b")).distinct()
+
+
+def _joined(groups: DataFrame, checked: DataFrame, run: Run) -> DataFrame:
+    """Groups after those with a link between them became one."""
+    links = _between_groups(checked.where("linked"), groups)
+    return _merge(groups, connected_components(links, Run(run.spark, "near-duplicates")))
 
 
 def _merge(groups: DataFrame, joined: DataFrame) -> DataFrame:
@@ -233,56 +249,87 @@ def _merge(groups: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _crowded(close: DataFrame, firsts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents of all groups that came close to another group, with their labels and sketches."""
+    """Documents of all groups that came close to another group."""
     touched = _between_groups(close, groups).select(F.explode(F.array("a", "b")).alias("component")).distinct()
     own = groups.select(F.col("node").alias("id"), "component")
-    placed = firsts.join(own, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return placed.join(touched, "component", "left_semi").select("id", "component", "labels", "sketch")
+    placed = firsts.select("id").join(own, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return placed.join(touched, "component", "left_semi").select("id", "component")
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with their partition and their place in it."""
-    part, at = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        place = np.arange(at, at + len(batch))
-        at += len(batch)
-        columns = [*batch.columns, pa.array(np.full(len(batch), part)), pa.array(place)]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "component", "sketch", "part", "place"])
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(32)).astype(np.int64) % CELLS
 
 
-def _likeliest(docs: DataFrame, run: Run, percent: int) -> DataFrame:
-    """Likeliest links between groups, judged by signatures among many neighbours in sorted order.
+def _counter(width: int):
+    """Arrow function: how many shingles of the partition's texts fall into each cell."""
 
-    Each order is cut into tiles of ``TILE`` rows, and each tile is compared
-    with itself and the one before it, so no task holds more than two of them.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for own in _each(arrays.text_shingles(batch.column(2), width)):
+                np.add.at(total, _cell(own), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+
+    return count
+
+
+def _rarest(width: int, percent: int, common: np.ndarray):
+    """Arrow function: size, parities and rarest shingles of each text's set, the rarest first.
+
+    Of two sets that overlap by ``percent`` % of their union, each holds at
+    least that part of itself in common, so one of the shingles beyond it is shared.
     """
-    half = 2 * DEPTH  # bytes; labels are sorted by their second half first, which gives other orders than before
-    turned = F.concat(F.substring("label", half + 1, half), F.substring("label", 1, half))
-    orders = docs.select("id", "component", "sketch", F.posexplode(F.slice("labels", 1, ORDERS)).alias("tree", "label"))
-    orders = orders.withColumn("label", turned).repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
-    numbered = orders.select("id", "component", "sketch").mapInArrow(
-        _number, "id long, component long, sketch binary, part long, place long"
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, bits, rare = [], [], []
+            for own in _each(arrays.text_shingles(batch.column(2), width)):
+                n = len(own)
+                odd = np.bincount((own % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+                order = np.lexsort((own, common[_cell(own)]))
+                sizes.append(n)
+                bits.append(np.packbits(odd.astype(bool)).view(np.int64))
+                rare.append(own[order[: n + 1 + (-percent * n) // 100]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(bits, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))],
+                ["id", "component", "n", "bits", "rare"],
+            )
+
+    return pick
+
+
+def _sharing(docs: DataFrame, texts: DataFrame, run: Run, width: int, percent: int) -> DataFrame:
+    """Every pair of documents of different groups that may be linked, and a lower bound on how far ``apart`` they are.
+
+    No linked pair is missing. A shingle of many documents is cut into slices
+    of them, each joined with all the others by itself.
+    """
+    wanted = docs.join(texts, "id").select("id", "component", "text")
+    cells = wanted.mapInArrow(_counter(width), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(CELLS, np.int32)
+    common[cells["cell"].to_numpy()] = np.minimum(cells["n"].to_numpy(), np.iinfo(np.int32).max)
+    rare = run.save(
+        wanted.mapInArrow(_rarest(width, percent, common), "id long, component long, n long, bits array<long>, rare array<long>"), "rare"
     )
-    numbered = run.save(numbered, "numbered")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
-    starts = numbered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    tile = F.floor((F.col("start") + F.col("place")) / TILE)
-    tiles = numbered.join(starts, "part").select("id", "component", "sketch", F.posexplode(F.array(tile, tile + 1)).alias("later", "tile"))
-
-    def compare(rows: pa.Table) -> pa.Table:
-        ids, group, later = (rows[c].to_numpy() for c in ("id", "component", "later"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        _, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
-        size = sizes[at]
-        left, right = [], []
-        for k in range(len(rows)):
-            # The smaller group looks for partners in the larger one.
-            other = np.flatnonzero((group != group[k]) & (size >= size[k]) & ((later == 0) | (later[k] == 0)))
-            like = 100 * (sketch[other] == sketch[k]).mean(axis=1) if len(other) else np.empty(0)
-            best = np.argsort(-like, kind="stable")[:LIKELIEST]
-            best = other[best[like[best] >= percent - DOUBT]]
-            left.append(np.minimum(ids[best], ids[k]))
-            right.append(np.maximum(ids[best], ids[k]))
-        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
-
-    return run.save(tiles.groupBy("tile").applyInArrow(compare, "a long, b long").distinct(), "likeliest")
+    places = rare.select("id", "component", "n", "bits", F.posexplode("rare").alias("place", "shingle"))
+    shared = places.groupBy("shingle").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count("*") / SLICE).alias("slices")
+    )
+    shared = run.save(shared.where("least <> most").select("shingle", "slices"), "shared")
+    places = places.join(shared, "shingle")
+    # The smaller set comes from a slice; what it shares with a larger one starts even earlier among its rarest.
+    small = places.where(f"(n - place) * {100 + percent} >= {2 * percent} * n").withColumn("slice", F.expr("pmod(xxhash64(id), slices)"))
+    large = places.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))
+    apart = " + ".join(f"bit_count(l.bits[{i}] ^ s.bits[{i}])" for i in range(BITS // 64))
+    fits = [
+        "l.shingle = s.shingle and l.slice = s.slice and l.component <> s.component",
+        "(s.n < l.n or (s.n = l.n and s.id < l.id))",
+        f"100 * s.n >= {percent} * l.n",
+        f"least(s.n - s.place, l.n - l.place) * {100 + percent} >= {percent} * (s.n + l.n)",
+        f"({apart}) * {100 + percent} <= {100 - percent} * (s.n + l.n)",
+    ]
+    pairs = large.alias("l").join(small.alias("s"), F.expr(" and ".join(fits)))
+    return pairs.select(F.least("l.id", "s.id").alias("a"), F.greatest("l.id", "s.id").alias("b"), F.expr(apart).alias("apart")).groupBy(
+        "a", "b"
+    ).agg(F.min("apart").alias("apart"))

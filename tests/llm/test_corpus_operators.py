@@ -16,6 +16,7 @@ import pytest
 from reelrank.llm import (
     chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats, token_store,
 )
+from reelrank.llm.runs import Run
 from reelrank.llm.tokens import Encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +105,33 @@ def test_near_duplicates_in_a_crowded_region(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == want
 
 
+def test_near_duplicates_among_many_that_just_fail(spark):
+    """Made-up texts that share a template and are 77 % alike, but for one partner each at 81 %."""
+    template = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, " ".join([template, *(f"p{i // 2}-{k}" for k in range(6)), *(f"x{i}-{k}" for k in range(24))])) for i in range(6000)]
+    a, b, c = (shingles(rows[i][1], 2) for i in range(3))
+    assert 100 * len(a & b) >= 80 * len(a | b) and 75 * len(a | c) < 100 * len(a & c) < 80 * len(a | c)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), width=2).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_no_linked_pair_is_missing_among_those_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SLICE", 30)
+    rng = random.Random(4)
+    rows = []
+    for i in range(200):  # made-up copies of one text that differ in a few words, some of them shortened
+        own = [f"w{k}" for k in range(rng.choice([90, 100, 110]))]
+        for _ in range(rng.randint(0, 9)):
+            own[rng.randrange(len(own))] = f"x{rng.randrange(50)}"
+        rows.append((i, " ".join(own)))
+    sets = [shingles(t, 2) for _, t in rows]
+    linked = {(a, b) for b in range(200) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    texts = spark.createDataFrame(rows, "id long, text string")
+    pairs = near_dedup._sharing(texts.selectExpr("id", "id as component"), texts, Run(spark, "pairs"), 2, 80).collect()
+    assert 0 < len(linked) < 199 * 100 and linked <= {(r.a, r.b) for r in pairs}
+    assert all(r.apart <= len(sets[r.a] ^ sets[r.b]) for r in pairs)
+
+
 def test_repeated_lines_match_a_scan_in_order(docs, texts):
     dropped, lines, seen, wholes, changed, shorter = {}, 0, set(), {}, {}, {}
     for i, text in texts.items():
