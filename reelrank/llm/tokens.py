@@ -5,13 +5,16 @@ so a text can be cut where such a split is certain: before white space, and
 between an ASCII letter and ASCII punctuation. Each distinct part of a block is
 encoded once, by the library, and parts met before come from a bounded memory.
 Where the tokenizer itself ignores case or the kind of white space, these are
-made equal first, so that more parts are known.
+made equal first, so that more parts are known. A text that holds the name of an
+added token, such as ``</s>``, is encoded whole, as the library reads such names
+before it splits.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -51,7 +54,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        names = [token.content.split() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.names = "|".join(r"\s+".join(map(re.escape, name)) if name else r"\s" for name in names)
         self.size = self.tokenizer.get_vocab_size()
         rules = json.loads(self.tokenizer.to_str())["normalizer"] or {}
         rules = rules.get("normalizers", [rules])
@@ -92,9 +96,16 @@ class Encoder:
     def encode(self, column: pa.Array):
         """For each block of texts: its range of rows, all ids, and where each text's ids start."""
         data, starts = arrays.buffers(column)
+        named = np.zeros(len(column), bool)
+        if self.names:
+            named = np.asarray(pc.match_substring_regex(column, self.names, ignore_case=True).fill_null(False))
         for at, to in arrays.blocks(starts, BLOCK):
-            block, begin = self._folded(data[starts[at] : starts[to]]), starts[at : to + 1] - starts[at]
+            plain, begin = data[starts[at] : starts[to]], starts[at : to + 1] - starts[at]
+            block = self._folded(plain)
             cut = _cuts(block)
+            if named[at:to].any():
+                whole = np.repeat(named[at:to], np.diff(begin))
+                block, cut = np.where(whole, plain, block), cut & ~whole
             cut[begin[:-1][begin[:-1] < len(block)]] = True
             edges = np.append(np.flatnonzero(cut), len(block))
             parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(block))

@@ -228,7 +228,6 @@ def test_tokens_equal_those_of_whole_texts(name):
 
     path = os.path.join(TOKENIZERS, name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     # Made up for the test: accents that join with one case only, and every kind of white space.
     signs = ["A", "h", "H", "T", "\u0331", "\u0301", "\u0130", "É", "ß", "'S", "'s", ".", "9", "中", "\u00a0", "\u2003", *" \t\n\x0b\x0c\r"]
     draw = random.Random(5)
@@ -238,6 +237,28 @@ def test_tokens_equal_those_of_whole_texts(name):
             assert ids[starts[k - at] : starts[k - at + 1]].tolist() == plain.encode(texts[k], add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("lower", [False, True])
+def test_names_of_special_tokens_are_read_as_the_library_reads_them(lower, tmp_path):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, trainers
+
+    made = Tokenizer(models.BPE())
+    made.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    if lower:
+        made.normalizer = normalizers.Lowercase()
+    special = ["<|end|>", "</s>", "[A b]"]
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    made.train_from_iterator(["the end of the text"] * 9, trainers.BpeTrainer(special_tokens=special, initial_alphabet=alphabet, show_progress=False))
+    path = str(tmp_path / "made.json")
+    made.save(path)
+    plain, draw = Tokenizer.from_file(path), random.Random(2)
+    # Made up for the test: texts that happen to hold such names, whole or in part.
+    pieces = [*special, "<|END|>", "</S>", "[a b]", "The", "end", " ", "\n", "<|", "é", "."]
+    texts = [None, "", *("".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(2000)), "The end. Of the text"]
+    for at, to, ids, starts in Encoder(path).encode(pa.array(texts)):
+        for k in range(at, to):
+            assert ids[starts[k - at] : starts[k - at + 1]].tolist() == plain.encode(texts[k] or "", add_special_tokens=False).ids
+
+
 def test_boundaries_select_any_value():
     values = np.sort(np.random.default_rng(1).integers(0, 1_000_000, 5000))
     for part in (values, values[:1], np.array([0, 0, 7]), np.array([5_000_000_000])):
