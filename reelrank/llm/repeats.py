@@ -1,14 +1,15 @@
-"""Removal of byte strings that repeat across documents, by distributed prefix doubling.
+"""Removal of byte strings that repeat across documents, found from positions sampled by content.
 
-Suffixes are ranked by ever longer prefixes. Spark sorts positions by their
-ranks, and a position whose rank is unique, or whose whole surroundings are
-known to repeat, leaves before the next, longer round:
+Strings are compared by hashes, called ranks here, in two rounds. A position
+whose rank is unique, or whose whole surroundings are known to repeat, leaves
+before the second:
 
-1. 24 bytes, then the 76 around them, at sampled positions. A position is
+1. 24 bytes, then the 76 around them, at sampled positions, which Spark sorts. A position is
    sampled when its 24-byte string hashes lowest among those inside some 50-byte
    string, so every 50-byte string holds a sampled position that depends on its
    content alone, and equal strings hold the same one.
-2. 50 bytes, at every position near a sampled one that the first round left open.
+2. 50 bytes, at every position near a sampled one that the first round left open,
+   which Spark groups.
 
 Inside a task, the rank of a string is a hash built by doubling: the rank of 2n
 bytes comes from the ranks of its two halves.
