@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import (
     chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats, token_store,
+    vector_search,
 )
 from reelrank.sources.sinks import new_run_dir
 
@@ -90,3 +91,9 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "failed_rules",
     )
+
+
+def highest_vector_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth id of the ``embeddings`` table."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return vector_search.highest_products(vectors, F.col("vec_id") % 50 == 0)
