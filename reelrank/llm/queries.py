@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
-    chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats, token_store,
-    vector_search,
+    chat, fingerprints, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, repeats,
+    token_alignment, token_store, vector_search,
 )
 from reelrank.sources.sinks import new_run_dir
 
@@ -93,6 +93,13 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    aligned = token_alignment.align(documents(spark, root), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", *token_alignment.SIZES, digest.alias("groups_sha256"))
+
+
 def highest_vector_products(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors of highest inner product for every fiftieth id of the ``embeddings`` table."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
