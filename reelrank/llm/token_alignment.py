@@ -33,8 +33,9 @@ from reelrank.llm import arrays
 from reelrank.llm.perfect_hash import PerfectHash
 from reelrank.llm.runs import Run
 
-BLOCK = 1 << 21  # text bytes aligned at a time
-KNOWN = 400_000  # distinct parts remembered in one Python worker
+BLOCK = 1 << 22  # text bytes aligned at a time
+UNIT = 1000  # new parts tokenized in one text
+KNOWN = 800_000  # distinct parts remembered in one Python worker
 HELD = 2_000_000  # pairs counted in a task before they are handed on
 BUCKET = 1 << 18  # pairs hashed and counted in one task, about
 BRANCHES = 16  # count vectors summed for each bucket
@@ -53,6 +54,13 @@ def _joined(starts: np.ndarray, texts: pa.Array, separator: str) -> pa.Array:
     return pc.binary_join(pa.LargeListArray.from_arrays(starts, texts), pa.scalar(separator, pa.large_string()))
 
 
+def _visible(data: np.ndarray) -> np.ndarray:
+    """Bytes that end a visible ASCII or two-byte character (those led by C2 may be white space)."""
+    out = (data > 32) & (data < 127)
+    out[1:] |= (data[1:] >= 0x80) & (data[1:] < 0xC0) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    return out
+
+
 def _starts(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
@@ -86,6 +94,19 @@ def _pieces(processor) -> _Vocabulary:
     return _Vocabulary([bytes([int(x[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", x) else x.replace("▁", " ").encode() for x in names])
 
 
+# How byte-level tokenizers of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _quick_encoder(tokenizer, words: _Vocabulary):
+    """The same tokenizer in a library that is several times faster, but fails on very long white space."""
+    import tiktoken
+
+    special = {i for i, token in tokenizer.get_added_tokens_decoder().items() if token.special}
+    ranks = {entry: i for i, entry in enumerate(words.entries.to_pylist()) if i not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Aligner:
     """Aligned parts of texts for one pair of tokenizer files."""
 
@@ -97,6 +118,7 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
         self.a.encode_special_tokens = True  # their names inside texts are plain text
         self.a_words, self.b_words = _byte_level(self.a), _pieces(self.b)
+        self.quick = _quick_encoder(self.a, self.a_words)
         self._forget()
 
     def _forget(self) -> None:
@@ -104,43 +126,61 @@ class Aligner:
         self.sizes = np.empty((0, 4), np.int64)  # tokens of A, of B, groups, and 1 if the bytes differ
         self.links, self.times, self.first = np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
 
-    def _learn(self, parts: pa.Array) -> None:
-        """Align new parts, each of which begins with a space."""
+    def _learn(self, parts: pa.Array) -> np.ndarray:
+        """Align new parts, each of which begins with a space, and return their places in this memory."""
+        data, begin = arrays.buffers(parts)
+        # Parts that end visibly can follow each other in one text, which is much faster than a call for each.
+        plain = _visible(data)[begin[1:] - 1] & (np.diff(begin) < 1000) & ~np.asarray(pc.match_substring(parts, "▁"))
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        units = np.concatenate([np.arange(0, plain.sum(), UNIT), np.arange(plain.sum(), len(parts) + 1)])
+        self._align(parts.take(pa.array(order)), np.unique(units), -(-int(plain.sum()) // UNIT))
+        place = np.empty(len(parts), np.int64)
+        place[order] = np.arange(len(self.parts) - len(parts), len(self.parts))
+        return place
+
+    def _align(self, parts: pa.Array, units: np.ndarray, joined: int) -> None:
+        """Align parts, tokenized in texts that begin at the parts ``units`` (the last entry is their number).
+
+        The first ``joined`` texts hold many short parts each.
+        """
         data, begin = arrays.buffers(parts)
-        texts, n = parts.to_pylist(), len(parts)
+        n, edges = len(parts), begin[units]
+        texts = [data[at:to].tobytes().decode() for at, to in zip(edges, edges[1:])]
+        odd = [x.ids for x in self.a.encode_batch_fast(texts[joined:], add_special_tokens=False)]
         coded = [
-            ([x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)], self.a_words),
+            ([self.quick.encode_ordinary(x) for x in texts[:joined]] + odd, self.a_words),
             (self.b.encode([x[1:] for x in texts], num_threads=1), self.b_words),  # it adds the space itself
         ]
-        sides, good = [], np.ones(n, bool)
+        fits, sides = np.ones(len(texts), bool), []
         for lists, words in coded:
-            counts = np.array([len(x) for x in lists])
             ids = np.fromiter(chain.from_iterable(lists), np.int64)
-            sides.append((ids, np.repeat(np.arange(n), counts), words))
-            good &= np.bincount(sides[-1][1], words.lengths[ids], minlength=n).astype(np.int64) == np.diff(begin)
-        text = data[np.repeat(good, np.diff(begin))]
-        for ids, part, words in sides:
-            wrong = np.flatnonzero(words.bytes_of(ids[good[part]]) != text)
-            owner = np.searchsorted(np.cumsum(np.diff(begin)[good]), wrong, "right")
-            bad = np.flatnonzero(good)[np.unique(owner)]
-            if len(bad):
-                text = data[np.repeat(good & ~np.isin(np.arange(n), bad), np.diff(begin))]
-                good[bad] = False
-        sides = [(ids[good[part]], part[good[part]], words) for ids, part, words in sides]
-        ends = [np.cumsum(words.lengths[ids]) for ids, _, words in sides]
+            unit = np.repeat(np.arange(len(texts)), [len(x) for x in lists])
+            fits &= np.bincount(unit, words.lengths[ids], minlength=len(texts)).astype(np.int64) == np.diff(edges)
+            sides.append((ids, unit, words))
+        for ids, unit, words in sides:
+            same, here = np.ones(len(data), bool), np.repeat(fits, np.diff(edges))
+            same[here] = words.bytes_of(ids[fits[unit]]) == data[here]
+            fits &= np.logical_and.reduceat(same, edges[:-1]) if len(texts) else fits
+        if not fits.all() and len(texts) < n:  # find the parts that differ
+            self._align(parts, np.arange(n + 1), 0)
+            return
+        good = np.ones(n, bool) if fits.all() else fits
+        sides = [(ids[fits[unit]], words) for ids, unit, words in sides]
+        base = _starts(np.diff(begin) * good)
+        ends = [np.cumsum(words.lengths[ids]) for ids, words in sides]
         cuts = np.intersect1d(*ends, assume_unique=True)
-        owner = sides[0][1][np.searchsorted(ends[0], cuts)]  # the part of each group
-        kinds, joined = [], []
-        for (ids, _, words), end in zip(sides, ends):
+        owner = np.flatnonzero(good)[np.searchsorted(base[1:][good], cuts)]  # the part of each group
+        kinds, names, sizes = [], [], []
+        for (ids, words), end in zip(sides, ends):
             group = np.searchsorted(cuts, end)
-            joined.append(words.joined(ids, _starts(np.bincount(group, minlength=len(cuts)))))
+            names.append(words.joined(ids, _starts(np.bincount(group, minlength=len(cuts)))))
             kinds.append(np.unique(group << 32 | ids, return_counts=True))
+            sizes.append(np.bincount(owner[group], minlength=n))
         (a, a_times), (b, b_times) = kinds
         b_first = np.searchsorted(b >> 32, np.arange(len(cuts) + 1))
         other, row = _ragged(b_first, a >> 32)  # repeated ids of a group meet once, with their number
         n_groups = np.bincount(owner, minlength=n)
-        text = _joined(_starts(n_groups), pc.binary_join_element_wise(*joined, pa.scalar("|", pa.large_string())), ";")
-        sizes = [np.bincount(part, minlength=n) for _, part, _ in sides]
+        text = _joined(_starts(n_groups), pc.binary_join_element_wise(*names, pa.scalar("|", pa.large_string())), ";")
         self.parts, self.groups = pa.concat_arrays([self.parts, parts]), pa.concat_arrays([self.groups, text])
         self.sizes = np.concatenate([self.sizes, np.stack([*sizes, n_groups, ~good], axis=1)])
         low = (1 << 32) - 1
@@ -160,20 +200,18 @@ class Aligner:
             filled = np.diff(begin) > 0
             block = np.insert(data[starts[at] : starts[to]], begin[:-1][filled], 32)
             begin = begin + np.concatenate([[0], np.cumsum(filled)])
-            # Only after a visible ASCII or a two-byte character (those led by C2 may be white space themselves).
-            before = (block > 32) & (block < 127)
-            before[1:] |= (block[1:] >= 0x80) & (block[1:] < 0xC0) & (block[:-1] >= 0xC3) & (block[:-1] < 0xE0)
             cut = np.zeros(len(block), bool)
-            cut[1:] = (block[1:] == 32) & before[:-1]
+            cut[1:] = (block[1:] == 32) & _visible(block)[:-1]
             cut[begin[:-1][filled]] = True
             edges = np.append(np.flatnonzero(cut), len(block))
             coded = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(block)).dictionary_encode()
             if len(self.parts) + len(coded.dictionary) > KNOWN:
                 self._forget()
-            new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, value_set=self.parts)))
-            if len(new):
-                self._learn(new)
-            place = pc.index_in(coded.dictionary, value_set=self.parts).to_numpy()[coded.indices.to_numpy()].astype(np.int64)
+            place = pc.index_in(coded.dictionary, value_set=self.parts)
+            new, place = np.asarray(place.is_null()), place.fill_null(0).to_numpy().astype(np.int64)
+            if new.any():
+                place[new] = self._learn(coded.dictionary.filter(pa.array(new)))
+            place = place[coded.indices.to_numpy()]
             first = np.searchsorted(edges, begin)
             text = np.repeat(np.arange(to - at), np.diff(first))
             fits = np.bincount(text, self.sizes[place, 3], minlength=to - at) == 0
