@@ -35,7 +35,7 @@ from reelrank.llm.runs import Run
 
 BLOCK = 1 << 22  # text bytes aligned at a time
 UNIT = 1000  # new parts tokenized in one text
-KNOWN = 800_000  # distinct parts remembered in one Python worker
+KNOWN = 500_000  # distinct parts remembered in one Python worker
 HELD = 2_000_000  # pairs counted in a task before they are handed on
 BUCKET = 1 << 18  # pairs hashed and counted in one task, about
 BRANCHES = 16  # count vectors summed for each bucket
@@ -202,6 +202,7 @@ class Aligner:
             begin = begin + np.concatenate([[0], np.cumsum(filled)])
             cut = np.zeros(len(block), bool)
             cut[1:] = (block[1:] == 32) & _visible(block)[:-1]
+            cut[begin[1:][filled] - 1] = False  # the piece tokenizer has no tokens for a part that is only its own space
             cut[begin[:-1][filled]] = True
             edges = np.append(np.flatnonzero(cut), len(block))
             coded = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(block)).dictionary_encode()

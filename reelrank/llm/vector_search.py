@@ -69,7 +69,8 @@ def _spread_out(vectors: np.ndarray, n: int) -> np.ndarray:
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     """A column of equally long lists as a matrix."""
-    return pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
+    values = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(kind)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
 class _Lists:
