@@ -256,3 +256,22 @@ def table_preview(raw_movies: DataFrame, n: int = 10) -> DataFrame:
 def short_titles(movies: DataFrame, max_chars: int = 30) -> DataFrame:
     """Display title of every movie: text before the first ``" ("``, at most ``max_chars``."""
     return movies.select("item_id", "title", short_title(F.col("title"), max_chars).alias("short_title"))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct values of every column, in one pass: ``column, type, n_rows, n_null, n_distinct``.
+
+    Each row gives one entry a column, and equal entries are counted before they
+    are shuffled. Text is compared exactly; numbers by value.
+    """
+    kinds = {f.name: f.dataType.simpleString().upper() for f in df.schema.fields}
+    # Adding zero makes a negative zero an ordinary one.
+    value = {name: F.col(f"`{name}`") + 0 if kind in ("FLOAT", "DOUBLE") else F.col(f"`{name}`") for name, kind in kinds.items()}
+    entries = F.array(*[F.struct(F.lit(i).alias("pos"), value[name].cast("string").alias("value")) for i, name in enumerate(kinds)])
+    counts = df.select(F.explode(entries).alias("e")).groupBy("e.pos", "e.value").agg(F.count("*").alias("n"))
+    found = counts.groupBy("pos").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"), F.count("value").alias("n_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(kinds.items())], "pos int, column string, type string")
+    zero = [F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in ("n_rows", "n_null", "n_distinct")]
+    return names.join(found, "pos", "left").select("column", "type", *zero)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import clean as C
 from reelrank.operators import conform as K
@@ -217,3 +218,30 @@ def prepare_parquet_job(
 def prepare_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Processed Parquet copies of ratings and movies in a fresh run folder, with row counts."""
     return prepare_parquet_job(spark, root, sinks.new_run_dir(spark, "prepare_parquet"), overwrite=True)
+
+
+def import_csv_job(spark: SparkSession, source_root: str, out_root: str, overwrite: bool = False) -> DataFrame:
+    """Import delivered CSV files of ratings and movies into Parquet copies, and profile every column.
+
+    Reads ``ratings.csv`` and ``movies.csv`` under ``source_root``: a header, text in
+    double quotes with inner quotes doubled, null as an empty field and an empty
+    text as two quotes. Copies go to ``out_root/<table>``, replacing earlier ones when
+    ``overwrite``. A missing file is skipped with a message. Returns ``table, column,
+    type, n_rows, n_null, n_distinct``, taken from the copies.
+    """
+    profile = None
+    for name in ("ratings", "movies"):
+        source = tables.table_path(source_root, name, "csv")
+        try:
+            df = sinks.read_csv(spark, source, tables.SCHEMAS[name], multi_line=name == "movies")  # only titles hold line breaks
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("import_csv: %s not found at %s, skipped", name, source)
+            continue
+        copy = spark.read.parquet(sinks.write_parquet(df, os.path.join(out_root, name), overwrite=overwrite))
+        own = P.column_profile(copy).select(F.lit(name).alias("table"), "*")
+        profile = own if profile is None else profile.union(own)
+    if profile is None:
+        return spark.createDataFrame([], "table string, column string, type string, n_rows bigint, n_null bigint, n_distinct bigint")
+    return profile

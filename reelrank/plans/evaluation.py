@@ -247,15 +247,16 @@ def export_recommendations_job(
 
     ``recs`` has ``user_id, item_id, title, predicted_rating, rank``. The
     sort is a range-partitioned distributed sort, so files hold contiguous
-    users in order. The CSV is written from the written Parquet copy, so the
-    recommendations are computed once. Existing output is replaced only when
+    users in order. The CSV is written from the written Parquet copy, each file
+    in order again, so the recommendations are computed and dealt out once. Existing output is replaced only when
     ``overwrite``. Returns the Parquet and CSV folder paths.
     """
     spark = recs.sparkSession
     ordered = recs.select(*EXPORT_COLUMNS).orderBy("user_id", "rank")
     parquet_path = sinks.write_parquet(ordered, os.path.join(out_dir, "parquet"), overwrite=overwrite)
-    written = spark.read.parquet(parquet_path).orderBy("user_id", "rank")
-    csv_path = sinks.write_csv(written, os.path.join(out_dir, "csv"), single_file=single_file, overwrite=overwrite)
+    written = spark.read.parquet(parquet_path)
+    written = (written.coalesce(1) if single_file else written).sortWithinPartitions("user_id", "rank")
+    csv_path = sinks.write_csv(written, os.path.join(out_dir, "csv"), overwrite=overwrite)
     return parquet_path, csv_path
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import als as A
 from reelrank.operators import evaluate as E
+from reelrank.operators import fold_in as N
 from reelrank.operators import split as S
 from reelrank.plans.cleaning import clean_movies_at, clean_ratings_at
 from reelrank.plans.evaluation import export_recommendations_job
@@ -182,6 +183,48 @@ def refit_and_test(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(p.rank, p.reg_param, p.max_iter, s["n_test"], s["n_scored"], s["rmse_test"])], REFIT_SCHEMA)
 
 
+PRIOR_SCHEMA = (
+    "rank int, reg_param double, max_iter int, n_validation_scored bigint, rmse_validation double, "
+    "n_test_scored bigint, rmse_test double, reference_rmse double, max_rmse double, within_tolerance boolean"
+)
+
+
+def evaluate_prior(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test RMSE of the known best setting, from one fit each, and whether it carries over."""
+    p, bar = A.PRIOR_PARAMS, round(REFERENCE_RMSE + RMSE_TOLERANCE, 6)
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, "evaluate_prior"))
+    rmse_validation, n_validation = A.validation_rmse(A.fit_als(_train(splits), p), _validation(splits))
+    rmse_test, n_test = A.validation_rmse(A.fit_als(_train_val(splits), p), _test(splits))
+    within = rmse_test is not None and rmse_test <= bar
+    row = (p.rank, p.reg_param, p.max_iter, n_validation, rmse_validation, n_test, rmse_test, REFERENCE_RMSE, bar, within)
+    return spark.createDataFrame([row], PRIOR_SCHEMA)
+
+
+def new_user_recommendations_job(spark: SparkSession, root: str, out_dir: str, k: int = 50, overwrite: bool = False) -> DataFrame:
+    """Top ``k`` titled movies for every user who joined after the fit, from the user's first ratings.
+
+    The model is fitted on train plus validation; new users have test ratings only.
+    Writes ``item_factors``, ``user_factors`` (of the new users) and ``recommendations``
+    under ``out_dir`` and returns the latter.
+    """
+    splits = prepared_splits(spark, root, out_dir, overwrite=overwrite)
+    model = A.fit_als(_train_val(splits), A.PRIOR_PARAMS)
+    newcomers = _test(splits).join(_train_val(splits).select("user_id").distinct(), "user_id", "left_anti")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(sinks.write_parquet(df, os.path.join(out_dir, name), overwrite=overwrite))
+
+    items = written(model.itemFactors, "item_factors")
+    users = written(N.fold_in(items, newcomers, A.PRIOR_PARAMS.reg_param), "user_factors")
+    titled = E.attach_titles(N.highest_scores(users, items, k), clean_movies_at(spark, root))
+    return written(titled.select("user_id", "item_id", "title", F.col("score").alias("predicted_rating"), "rank"), "recommendations")
+
+
+def new_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations for new users in a fresh run folder."""
+    return new_user_recommendations_job(spark, root, sinks.new_run_dir(spark, "new_user_recommendations"))
+
+
 def _refit_model(spark: SparkSession, root: str, job: str) -> tuple[ALSModel, DataFrame]:
     splits = prepared_splits(spark, root, sinks.new_run_dir(spark, job))
     model = A.fit_als(_train_val(splits), A.PRIOR_PARAMS)

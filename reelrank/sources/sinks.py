@@ -14,9 +14,7 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -97,18 +95,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bo
     CSV writer leaves edge white space bare, so the lines are put together here
     and written as text: the files are named ``part-*.txt``.
     ``single_file`` gathers the output into one file; it is off by default
-    because it funnels all rows through one task.
+    because it funnels all rows through one task. Every file with rows has the
+    header; without any row, one file holds it alone.
     """
     names = ",".join('"' + c.replace('"', '""') + '"' if re.search('[",\\r\\n]|^\\s|\\s$', c) else c for c in df.columns)
 
-    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"value": [names]})
-        for batch in batches:  # named anew, so that all have the header's schema
-            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
-
     out = df.coalesce(1) if single_file else df
     line = F.concat_ws(",", *[_csv_field(F.col(f"`{c}`").cast("string")) for c in df.columns])
-    out.select(line.alias("value")).mapInArrow(with_header, "value string").write.mode(write_mode(overwrite)).text(path)
+    # The lower 33 bits of this id number a partition's rows from 0.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = out.select(F.when(first, F.concat(F.lit(names + "\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode(write_mode(overwrite)).text(path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        spark.createDataFrame([(names,)], "value string").coalesce(1).write.mode("append").text(path)
     return path
 
 
@@ -117,16 +117,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bo
 _EMPTY_MARKER = "\u0000<empty>\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a declared schema.
 
     A quoted empty field comes back as an empty string and an unquoted empty
-    field as null, so both survive the round trip.
+    field as null, so both survive the round trip. ``multi_line`` allows line
+    breaks inside fields, at the price of one task per file.
     """
     df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", _EMPTY_MARKER)

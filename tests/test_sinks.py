@@ -89,3 +89,26 @@ def test_export_sorted_and_single_file(spark):
 def test_run_folders_are_new(spark):
     a, b = sinks.new_run_dir(spark, "job"), sinks.new_run_dir(spark, "job")
     assert a != b and not os.path.exists(a.replace("file:", ""))
+
+
+def test_csv_import_profiles_every_column(spark):
+    from reelrank.plans import cleaning
+
+    source, out = tempfile.mkdtemp(prefix="delivery-"), tempfile.mkdtemp(prefix="imported-") + "/out"
+    titles = ['say "hi", a', "line\nbreak\r\n", " edge ", "", None, "映画", "映画"]
+    movies = spark.createDataFrame([(i, t, None) for i, t in enumerate(titles)], "movieId bigint, title string, genres string")
+    sinks.write_csv(movies, f"{source}/movies.csv")
+    rows = cleaning.import_csv_job(spark, source, out).collect()  # the ratings are missing
+    assert sorted(map(tuple, rows)) == [
+        ("movies", "genres", "STRING", 7, 7, 0), ("movies", "movieId", "BIGINT", 7, 0, 7), ("movies", "title", "STRING", 7, 1, 5)
+    ]
+    assert [r.title for r in spark.read.parquet(f"{out}/movies").orderBy("movieId").collect()] == titles
+    assert cleaning.import_csv_job(spark, out, out + "-none").count() == 0
+
+
+def test_csv_export_runs_without_python_and_keeps_a_header(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    sinks.write_csv(spark.createDataFrame([], "a int, b string"), path)
+    assert [r.value for r in spark.read.text(path).collect()] == ["a,b"]
+    sinks.write_csv(spark.range(5).repartition(3), path, single_file=True, overwrite=True)
+    assert [r.value for r in spark.read.text(path).collect()][0] == "id" and spark.read.text(path).count() == 6
