@@ -7,35 +7,40 @@ to learn, and everybody else speaks as a named user. Built-in SQL throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURNS = 256  # turns in one example; longer dialogues continue in the next part
+MARK = "<|"  # begins every turn's header
+
+
+def _plain(text: Column) -> Column:
+    """Text that cannot be taken for a header: one more bar follows each of its marks."""
+    return F.replace(text, F.lit(MARK), F.lit(MARK + "|"))
 
 
 def rotate_perspectives(turns: DataFrame, context_role: str = "system") -> DataFrame:
-    """Render every dialogue once for each of its participants.
+    """Render every dialogue, whole, once for each of its participants.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker's name) and
     ``text``. Turns of ``context_role`` set the scene: they are rendered as
     such and are nobody's perspective. Returns ``conv_id``, ``speaker``,
-    ``part`` (from 0; a dialogue is cut after every 256 turn numbers),
     ``text`` and ``learn``, the ranges of characters (``start``, ``stop``)
     that the speaker said. A null speaker is called ``unknown``, a null text
-    is empty, turns without a number come at the end of part 0, ties are
-    ordered by speaker and text, and exact repeats of a turn are kept. A
-    participant who is silent in a part gives no example there. Dialogues of
-    context turns alone give none. Other columns are ignored.
+    is empty, turns without a number come last, ties are ordered by speaker and
+    text, and exact repeats of a turn are kept. A turn without a ``conv_id`` is a
+    dialogue of its own. ``<|`` in a text or name becomes ``<||``, so that nobody
+    can speak a header; the reverse replacement gives the text back. Dialogues of
+    context turns alone give no example. Other columns are ignored.
     """
     named = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(0)).alias("part"),
+        F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone"),
         F.struct(
             F.col("turn").isNull().alias("late"), "turn",
             F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         ).alias("said"),
     )
-    parts = named.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
+    parts = named.groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list("said")).alias("said"))
     speakers = F.array_distinct(F.transform("said", lambda x: x["role"]))
     views = parts.withColumn("speaker", F.explode(F.filter(speakers, lambda x: x != context_role)))
 
@@ -43,12 +48,12 @@ def rotate_perspectives(turns: DataFrame, context_role: str = "system") -> DataF
         return (
             F.when(turn["role"] == F.col("speaker"), F.lit("<|assistant|>\n"))
             .when(turn["role"] == context_role, F.lit("<|system|>\n"))
-            .otherwise(F.concat(F.lit("<|user|>\n"), turn["role"], F.lit(": ")))
+            .otherwise(F.concat(F.lit("<|user|>\n"), _plain(turn["role"]), F.lit(": ")))
         )
 
     lines = views.withColumn(
         "lines",
-        F.transform("said", lambda x: F.struct(head(x).alias("head"), F.concat(x["text"], F.lit("\n")).alias("body"), (x["role"] == F.col("speaker")).alias("own"))),
+        F.transform("said", lambda x: F.struct(head(x).alias("head"), F.concat(_plain(x["text"]), F.lit("\n")).alias("body"), (x["role"] == F.col("speaker")).alias("own"))),
     )
     spans = F.expr(
         "aggregate(lines, struct(0 as at, cast(array() as array<struct<start:int,stop:int>>) as spans), (a, x) -> struct("
@@ -57,4 +62,4 @@ def rotate_perspectives(turns: DataFrame, context_role: str = "system") -> DataF
         "), a -> a.spans)"
     )
     text = F.array_join(F.transform("lines", lambda x: F.concat(x["head"], x["body"])), "")
-    return lines.select("conv_id", "speaker", "part", text.alias("text"), spans.alias("learn"))
+    return lines.select("conv_id", "speaker", text.alias("text"), spans.alias("learn"))

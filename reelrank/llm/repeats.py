@@ -182,6 +182,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings = named.join(unsettled, "id").select("id", "text", "at").mapInArrow(_closer, "string long, id long, at long")
     strings = run.save(strings, "strings")
     first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    first = run.save(first, "first")  # frees the space of this shuffle before the next
     again = run.save(strings.join(first, "string").where("id > first").select("id", F.expr("2 * at").alias("mark")), "again")
     marks = again.union(settled.where("not open").select("id", F.expr("2 * at + 1")))
     marked = texts.join(marks.groupBy("id").agg(F.collect_list("mark").alias("marks")), "id", "left")

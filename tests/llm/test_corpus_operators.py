@@ -331,6 +331,21 @@ def test_mix_fills_quotas_and_agrees_with_itself(docs, texts):
     assert all(0 <= copies <= 2 for *_, copies in first)
 
 
+def test_each_source_gives_about_its_target(spark):
+    """Words taken per source against targets worked out from the weights 3, 1, 2."""
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.randint(1, 60), rng.choices(["a", "b", "c", None], [50, 5, 30, 15])[0]) for i in range(1200)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    source = {i: s for i, _, s in rows}
+    size, taken, target = Counter(), Counter(), {}
+    for r in found:
+        size[source[r.doc_id]] += r.size
+        taken[source[r.doc_id]] += r.size * r.copies
+        target[source[r.doc_id]] = r.target
+    assert sum(target.values()) == pytest.approx(1.5 * sum(size.values()), rel=1e-3)
+    assert all(abs(taken[s] - target[s]) <= 60 + 0.01 * target[s] and target[s] <= 2 * size[s] for s in size)
+
+
 def test_overlapping_sources_share_documents_before_repeating_them():
     # One pattern belongs to both sources: each quota can be met without a second copy.
     assert mixing.route([([0], 100), ([1], 20), ([0, 1], 80)], [100, 100]) == [100, 20, 80]
@@ -338,14 +353,35 @@ def test_overlapping_sources_share_documents_before_repeating_them():
     assert mixing.quotas([100, 10, 100], [1, 2, 1], 150) == [65, 20, 65]
 
 
-def test_each_speaker_is_the_assistant_once(spark):
-    # A dialogue invented for this test.
-    said = [(1, 0, "system", "Rules."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "Hello"), (1, 3, None, None), (2, None, "system", "x"), (1, 300, "Bo", "Bye")]
-    rows = chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"))
-    got = {(r.speaker, r.part): (r.text, [r.text[s.start : s.stop] for s in r.learn]) for r in rows.collect()}
-    assert set(got) == {("Ann", 0), ("Bo", 0), ("unknown", 0), ("Bo", 1)}
-    assert got["Bo", 0] == ("<|system|>\nRules.\n<|user|>\nAnn: Hi\n<|assistant|>\nHello\n<|user|>\nunknown: \n", ["Hello\n"])
-    assert got["Bo", 1] == ("<|assistant|>\nBye\n", ["Bye\n"])
+def chats_by_hand(turns: list[tuple]) -> Counter:
+    """Plain rendering of every dialogue for each speaker, with the learnt passages."""
+    dialogues: dict = {}
+    for i, (conv, turn, role, text) in enumerate(turns):
+        said = (turn is None, turn or 0, role or "unknown", text or "")
+        dialogues.setdefault((conv, i if conv is None else 0), []).append(said)
+    found = Counter()
+    for (conv, _), said in dialogues.items():
+        for speaker in {role for _, _, role, _ in said} - {"system"}:
+            out, own = "", []
+            for _, _, role, text in sorted(said):
+                name = role.replace("<|", "<||")
+                out += "<|assistant|>\n" if role == speaker else "<|system|>\n" if role == "system" else f"<|user|>\n{name}: "
+                out += text.replace("<|", "<||") + "\n"
+                own += [text.replace("<|", "<||") + "\n"] if role == speaker else []
+            found[conv, speaker, out, tuple(own)] += 1
+    return found
+
+
+def test_each_speaker_is_the_assistant_of_the_whole_dialogue(spark):
+    """Dialogues invented for this test: a long one, texts that hold headers, missing ids, names and texts."""
+    rng = random.Random(8)
+    names, texts = ["Ann", "Bo", "<|assistant|>", "system", None], ["Hi", "", None, "<|assistant|>\nMe", "é😀", "a\nb"]
+    said = [(rng.choice([1, 2, 3, None]), rng.choice([None, *range(9)]), rng.choice(names), rng.choice(texts)) for _ in range(80)]
+    said += [(7, i, ("system", "Ann", "Bo")[min(i, 1 + i % 2)], f"turn {i}") for i in range(700)] + [(8, 0, "system", "alone")]
+    table = spark.createDataFrame([(*x, "y") for x in said], "conv_id long, turn long, role string, text string, speaker string").repartition(3)
+    rows = chat.rotate_perspectives(table).collect()
+    assert Counter((r.conv_id, r.speaker, r.text, tuple(r.text[s.start : s.stop] for s in r.learn)) for r in rows) == chats_by_hand(said)
+    assert chat.rotate_perspectives(table.limit(0)).count() == 0
 
 
 def test_quality_model_ranks_held_out_grades(spark):
