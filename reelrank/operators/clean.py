@@ -26,11 +26,11 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest ``ts``, then the higher rating.
 
     Two grouped aggregates over plain values rather than a window or a ``max``
-    of ``(ts, rating)``: both hash instead of sorting the log, and combine
-    map-side, so repeated rows and re-ratings (a bulk account may re-rate the
-    whole catalogue many times) shrink before each shuffle. The result does
-    not depend on row order.
+    of ``(ts, rating)``: both hash instead of sorting the log. The rows are dealt
+    out by pair first, which serves both aggregates, so the log is shuffled once.
+    The result does not depend on row order.
     """
+    ratings = ratings.repartition("user_id", "item_id")
     highest = ratings.groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating"))
     return highest.groupBy("user_id", "item_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
 

@@ -16,7 +16,7 @@ from reelrank.operators import baseline as B
 from reelrank.operators import evaluate as E
 from reelrank.operators import split as S
 from reelrank.plans.cleaning import CLEAN_MOVIES_CTE, clean_movies_at
-from reelrank.plans.splitting import SPLITS_CTE, split_table
+from reelrank.plans.splitting import SPLITS_CTE, prepared_splits, splits_at
 from reelrank.sources import sinks
 
 BASELINE_CTE = f"""{SPLITS_CTE},
@@ -49,7 +49,7 @@ ITEM_MEAN_PREDICTIONS_SQL = f"WITH {BASELINE_CTE} SELECT * FROM predictions"
 
 def item_mean_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predict each scorable test rating by the movie's mean train + validation rating."""
-    return B.item_mean_predictions(split_table(spark, root))
+    return B.item_mean_predictions(splits_at(spark, root))
 
 
 ITEM_MEAN_RECOMMENDATIONS_SQL = f"WITH {BASELINE_CTE} SELECT * FROM recs"
@@ -57,7 +57,7 @@ ITEM_MEAN_RECOMMENDATIONS_SQL = f"WITH {BASELINE_CTE} SELECT * FROM recs"
 
 def item_mean_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 of each evaluation user's catalogue slice by mean rating."""
-    return B.item_mean_recommendations(split_table(spark, root), k=10)
+    return B.item_mean_recommendations(splits_at(spark, root), k=10)
 
 
 ATTACH_TITLES_SQL = f"""WITH {BASELINE_CTE}, {CLEAN_MOVIES_CTE}
@@ -66,7 +66,7 @@ SELECT r.user_id, r.item_id, r.score, r.rank, m.title FROM recs r LEFT JOIN clea
 
 def stored_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Baseline recommendations with titles: the stored table the serving jobs read."""
-    recs = B.item_mean_recommendations(split_table(spark, root), k=10)
+    recs = B.item_mean_recommendations(splits_at(spark, root), k=10)
     return E.attach_titles(recs, clean_movies_at(spark, root)).select("user_id", "item_id", "score", "rank", "title")
 
 
@@ -81,7 +81,7 @@ SELECT count(*) AS n_scored, sqrt(avg((prediction - rating) * (prediction - rati
 
 def rmse(spark: SparkSession, root: str) -> DataFrame:
     """RMSE of the baseline predictions and the number of scored rows."""
-    return E.rmse(B.item_mean_predictions(split_table(spark, root)))
+    return E.rmse(B.item_mean_predictions(splits_at(spark, root)))
 
 
 RMSE_GATE_SQL = f"""WITH {BASELINE_CTE},
@@ -91,7 +91,7 @@ SELECT rmse, printf('%.4f', rmse) AS rmse_text, CAST(1.2 AS DOUBLE) AS threshold
 
 def rmse_gate(spark: SparkSession, root: str) -> DataFrame:
     """Baseline RMSE recorded to four decimals, passing only below 1.2."""
-    return E.rmse_gate(E.rmse(B.item_mean_predictions(split_table(spark, root))), threshold=1.2)
+    return E.rmse_gate(E.rmse(B.item_mean_predictions(splits_at(spark, root))), threshold=1.2)
 
 
 PREDICTION_ERRORS_SQL = f"""WITH {BASELINE_CTE}, {CLEAN_MOVIES_CTE}
@@ -100,7 +100,7 @@ FROM predictions p LEFT JOIN clean_movies m ON m.item_id = p.item_id"""
 
 
 def _errors(spark: SparkSession, root: str) -> DataFrame:
-    return E.prediction_errors(B.item_mean_predictions(split_table(spark, root)), clean_movies_at(spark, root))
+    return E.prediction_errors(B.item_mean_predictions(splits_at(spark, root)), clean_movies_at(spark, root))
 
 
 def prediction_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +140,7 @@ EVALUATION_USERS_SQL = f"WITH {BASELINE_CTE} SELECT user_id FROM eval_users"
 
 def evaluation_users(spark: SparkSession, root: str) -> DataFrame:
     """Users in both train + validation and test."""
-    return E.evaluation_users(split_table(spark, root))
+    return E.evaluation_users(splits_at(spark, root))
 
 
 EVALUATION_USER_COVERAGE_SQL = f"""WITH {BASELINE_CTE},
@@ -152,7 +152,7 @@ SELECT *, coalesce(CAST(n_eval_users AS DOUBLE) / nullif(n_users_test, 0), 0.0)
 
 def evaluation_user_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Test users that can be evaluated because they also appear in train + validation."""
-    return E.evaluation_user_coverage(split_table(spark, root))
+    return E.evaluation_user_coverage(splits_at(spark, root))
 
 
 RELEVANT_ITEMS_SQL = f"WITH {BASELINE_CTE} SELECT * FROM relevant"
@@ -160,7 +160,7 @@ RELEVANT_ITEMS_SQL = f"WITH {BASELINE_CTE} SELECT * FROM relevant"
 
 def relevant_items(spark: SparkSession, root: str) -> DataFrame:
     """Test pairs rated 4.0 or higher."""
-    return E.relevant_items(split_table(spark, root), threshold=4.0)
+    return E.relevant_items(splits_at(spark, root), threshold=4.0)
 
 
 HIT_COUNTS_SQL = f"WITH {BASELINE_CTE} SELECT user_id, tp, n_rec, n_rel FROM counts"
@@ -172,7 +172,7 @@ def _counts(splits: DataFrame) -> DataFrame:
 
 def hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per user with baseline recommendations: hits, recommended and relevant counts."""
-    return _counts(split_table(spark, root))
+    return _counts(splits_at(spark, root))
 
 
 USER_PRECISION_RECALL_SQL = f"WITH {BASELINE_CTE} SELECT * FROM per_user"
@@ -180,7 +180,7 @@ USER_PRECISION_RECALL_SQL = f"WITH {BASELINE_CTE} SELECT * FROM per_user"
 
 def user_precision_recall(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall at 10 per user with recommendations."""
-    return E.user_precision_recall(_counts(split_table(spark, root)))
+    return E.user_precision_recall(_counts(splits_at(spark, root)))
 
 
 PRECISION_RECALL_AT_K_SQL = f"""WITH {BASELINE_CTE}
@@ -189,7 +189,7 @@ SELECT avg(precision) AS precision_at_k, avg(recall) AS recall_at_k, count(*) AS
 
 def precision_recall_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Mean precision and recall at 10 over users with recommendations."""
-    return E.precision_recall_at_k(E.user_precision_recall(_counts(split_table(spark, root))))
+    return E.precision_recall_at_k(E.user_precision_recall(_counts(splits_at(spark, root))))
 
 
 CATALOG_COVERAGE_AT_K_SQL = f"""WITH {BASELINE_CTE},
@@ -200,7 +200,7 @@ SELECT *, coalesce(CAST(n_items_recommended AS DOUBLE) / nullif(n_items_catalog,
 
 def catalog_coverage_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Share of the training catalogue appearing in anyone's baseline recommendations."""
-    splits = split_table(spark, root)
+    splits = splits_at(spark, root)
     recs = B.item_mean_recommendations(splits, k=10)
     return E.catalog_coverage_at_k(recs, splits.where(F.col("split").isin(*S.TRAIN_VALIDATION)))
 
@@ -220,8 +220,11 @@ FROM pr, cov, uc"""
 
 
 def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row of baseline results: RMSE, precision, recall and coverage at 10, users."""
-    splits = split_table(spark, root)
+    """One row of baseline results: RMSE, precision, recall and coverage at 10, users.
+
+    Every part reads the splits, so they are written once.
+    """
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, "metrics_summary"))
     return E.metrics_summary(
         B.item_mean_predictions(splits), B.item_mean_recommendations(splits, k=10), splits, "item_mean", 10, 4.0
     )
@@ -232,7 +235,7 @@ FLATTEN_RECOMMENDATIONS_SQL = ITEM_MEAN_RECOMMENDATIONS_SQL
 
 def flatten_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Nest the baseline lists per user, then flatten them back to one row per item."""
-    nested = A.nest_recommendations(B.item_mean_recommendations(split_table(spark, root), k=10))
+    nested = A.nest_recommendations(B.item_mean_recommendations(splits_at(spark, root), k=10))
     return A.flatten_recommendations(nested, score="score")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import als as A
+from reelrank.operators import bootstrap as B
 from reelrank.operators import content as C
 from reelrank.operators import evaluate as E
 from reelrank.operators import neighbours as N
@@ -146,3 +147,37 @@ def compare_recommenders_job(
 def compare_recommenders(spark: SparkSession, root: str) -> DataFrame:
     """The comparison in a fresh run folder; one row for each method."""
     return compare_recommenders_job(spark, root, sinks.new_run_dir(spark, "compare_recommenders"))
+
+
+PAIRS = [("ALS", "content"), ("ALS", "KNN"), ("content", "KNN")]
+
+
+def recommender_lead_job(lists: DataFrame, splits: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """How far each recommender leads another in precision and recall, and whether that is more than chance.
+
+    ``lists`` are those of :func:`compare_recommenders_job`. Users with a list from both
+    methods are compared; ``low`` and ``high`` hold 95 % of the mean differences when the
+    users are drawn anew. ``clear`` is true when zero lies outside.
+    """
+    relevant = E.relevant_items(splits, threshold)
+    scores = {m: E.user_precision_recall(E.hit_counts(lists.where(F.col("method") == m), relevant)) for pair in PAIRS for m in pair}
+    values = None
+    for a, b in PAIRS:
+        both = scores[a].toDF("user_id", "precision_a", "recall_a").join(scores[b].toDF("user_id", "precision_b", "recall_b"), "user_id")
+        metrics = [F.struct(F.lit(f"{a}|{b}|{m}").alias("label"), (F.col(f"{m}_a") - F.col(f"{m}_b")).alias("value")) for m in ("precision", "recall")]
+        own = both.select("user_id", F.explode(F.array(*metrics)).alias("v")).select("user_id", "v.*")
+        values = own if values is None else values.union(own)
+    names = [(f"{a}|{b}|{m}", a, b, m) for a, b in PAIRS for m in ("precision", "recall")]
+    rows = lists.sparkSession.createDataFrame(names, "label string, method_a string, method_b string, metric string")
+    clear = F.coalesce((F.col("low") > 0) | (F.col("high") < 0), F.lit(False))
+    return rows.join(B.mean_intervals(values), "label", "left").select(
+        "method_a", "method_b", "metric", F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
+        F.col("mean").alias("difference"), "low", "high", clear.alias("clear"),
+    )
+
+
+def recommender_lead(spark: SparkSession, root: str) -> DataFrame:
+    """The leads between the three compared recommenders, from a comparison in a fresh run folder."""
+    out = sinks.new_run_dir(spark, "recommender_lead")
+    compare_recommenders_job(spark, root, out)
+    return recommender_lead_job(spark.read.parquet(f"{out}/lists"), spark.read.parquet(f"{out}/splits"))

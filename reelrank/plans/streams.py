@@ -37,8 +37,7 @@ def stream_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each user's current rating per movie from the rating stream; returns the table."""
     out = sinks.new_run_dir(spark, "stream_latest_ratings")
     J.await_all([J.start_latest_ratings(spark, tables.table_path(root, "ratings"), out)])
-    J.compact(spark, out, J.merge_latest, J.last_batch(spark, out))
-    return J.latest_ratings_table(spark, out)
+    return spark.read.parquet(sinks.write_parquet(J.latest_ratings_table(spark, out), f"{out}/table"))
 
 
 STREAM_ITEM_ACTIVITY_SQL = ITEM_ACTIVITY_SQL
@@ -48,8 +47,7 @@ def stream_item_activity(spark: SparkSession, root: str) -> DataFrame:
     """Running count of distinct raters per movie from the rating stream; returns the counts."""
     out = sinks.new_run_dir(spark, "stream_item_activity")
     J.await_all([J.start_item_activity(spark, tables.table_path(root, "ratings"), out)])
-    J.compact(spark, out, J.merge_counts, J.last_batch(spark, out))
-    return J.item_activity_table(spark, out)
+    return spark.read.parquet(sinks.write_parquet(J.item_activity_table(spark, out), f"{out}/table"))
 
 
 STREAM_REQUEST_VALIDATION_SQL = REQUEST_VALIDATION_SQL

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -98,66 +96,9 @@ def _append_changes(path: str):
     return write
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
-    """Batch id and folder of the newest recorded snapshot, from the one-row-per-snapshot manifest."""
-    try:
-        manifest = spark.read.parquet(os.path.join(out_dir, "snapshot_manifest"))
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = manifest.orderBy(F.col("snapshot_id").desc(), F.col("path")).first()
-    return None if row is None else (row["snapshot_id"], row["path"])
-
-
 def merged_table(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Current table of a change log: newest snapshot plus the changes after it, merged per key.
-
-    Changes are partitioned by ``batch_id``, so the filter on newer batches
-    prunes whole folders and a compacted log is read at snapshot size.
-    """
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    snapshot = _latest_snapshot(spark, out_dir)
-    if snapshot is None:
-        return merge(changes.drop("batch_id"))
-    snapshot_id, path = snapshot
-    newer = changes.where(F.col("batch_id") > F.lit(snapshot_id)).drop("batch_id")
-    return merge(spark.read.parquet(path).unionByName(newer))
-
-
-def compact(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame], upto_batch: int) -> int:
-    """Write the merged table as of ``upto_batch`` as a new snapshot and record it.
-
-    ``upto_batch`` must be a committed batch (for example the last batch of a
-    stopped ``availableNow`` run, or ``query.lastProgress["batchId"]``), so no
-    half-written batch is folded in. Each attempt writes its own folder and
-    is recorded in the manifest only once complete, so a compaction that dies
-    halfway leaves nothing a reader would use. Nothing is removed; older
-    snapshots and changes stay until the owner expires them.
-    """
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    snapshot = _latest_snapshot(spark, out_dir)
-    if snapshot is not None and snapshot[0] >= upto_batch:
-        return snapshot[0]
-    upto = changes.where(F.col("batch_id") <= F.lit(upto_batch))
-    if snapshot is None:
-        rows = upto.drop("batch_id")
-    else:
-        rows = spark.read.parquet(snapshot[1]).unionByName(
-            upto.where(F.col("batch_id") > F.lit(snapshot[0])).drop("batch_id")
-        )
-    path = os.path.join(out_dir, "snapshots", f"upto_{upto_batch}_{uuid.uuid4().hex[:12]}")
-    merge(rows).write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(upto_batch, path)], "snapshot_id bigint, path string").write.mode("append").parquet(
-        os.path.join(out_dir, "snapshot_manifest")
-    )
-    return upto_batch
-
-
-def last_batch(spark: SparkSession, out_dir: str) -> int | None:
-    """Largest batch id in a change log (reads no data columns)."""
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    return changes.select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
+    """Current table of a stream's changes: one row for each key."""
+    return merge(spark.read.parquet(os.path.join(out_dir, "changes")).drop("batch_id"))
 
 
 def start_latest_ratings(
@@ -174,8 +115,7 @@ def start_latest_ratings(
     rating, so a late row with an older time never replaces a newer one.
     Every batch appends the pairs it changed to ``out_dir/changes`` (one
     folder per batch); a replay after a failure appends the same values
-    again, which merging discards (see :func:`latest_ratings_table`), and
-    :func:`compact` folds the log into snapshots so reads stay small.
+    again, which merging discards (see :func:`latest_ratings_table`).
     """
     valid = _valid_stream(spark, source, max_files_per_trigger)
     current = valid.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating")).alias("cur")).select(

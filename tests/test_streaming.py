@@ -74,24 +74,6 @@ def test_latest_ratings_upsert_equals_batch_cleaning(spark):
     assert (1, 10, 5.0, 200) in got and (2, 11, 3.0, 60) in got
 
 
-def test_compaction_keeps_the_table_and_prunes_old_changes(spark):
-    def start(s, o):
-        q = J.start_latest_ratings(spark, s, o, max_files_per_trigger=1)
-        J.await_all([q])
-        J.compact(spark, o, J.merge_latest, J.last_batch(spark, o))
-        return []
-
-    out = _two_stage(spark, start, BATCHES, RAW)
-    expected = sorted(tuple(r) for r in C.clean_ratings(K.conform_ratings(_all_rows(spark))).collect())
-    table = J.latest_ratings_table(spark, out)
-    assert sorted(tuple(r) for r in table.collect()) == expected
-    snapshot, _ = J._latest_snapshot(spark, out)
-    assert snapshot == J.last_batch(spark, out)
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    assert f"batch_id#" in plan and f"> {snapshot})" in plan
-    assert J.compact(spark, out, J.merge_latest, snapshot) == snapshot
-
-
 def test_item_activity_counts_distinct_raters(spark):
     out = _two_stage(spark, lambda s, o: J.start_item_activity(spark, s, o, max_files_per_trigger=1), BATCHES, RAW)
     clean = C.clean_ratings(K.conform_ratings(_all_rows(spark)))
