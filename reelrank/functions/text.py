@@ -33,6 +33,11 @@ def utc_date(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(days).cast("string")
 
 
+def utc_month(epoch_seconds: Column) -> Column:
+    """Calendar month of Unix seconds in UTC as ``YYYY-MM``, whatever the session zone."""
+    return F.substring_index(utc_date(epoch_seconds), "-", 2)
+
+
 def _pow2(exponent: Column) -> Column:
     """2 ** exponent as an exact DECIMAL(38,0), for 0 <= exponent <= 120."""
     low = F.least(exponent, F.lit(60))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import with_fixed_decimals
+from reelrank.functions.text import utc_month, with_fixed_decimals
 from reelrank.operators.split import TRAIN_VALIDATION, split_key
 
 
@@ -25,6 +25,22 @@ def rmse(predictions: DataFrame, rating: str = "rating", prediction: str = "pred
     )
 
 
+def accuracy_by_month(test: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Reach and RMSE of a model per UTC month of the ``test`` rows.
+
+    ``predictions`` holds the test rows that could be scored, with their ``ts``.
+    Columns: ``month, n_test, n_scored, dropped_share, rmse`` (null when no row
+    of the month was scored). Months without test rows give no row.
+    """
+    month = utc_month(F.col("ts")).alias("month")
+    offered = test.groupBy(month).agg(F.count("*").alias("n_test"))
+    err = F.col("prediction").cast("double") - F.col("rating")
+    scored = predictions.groupBy(month).agg(F.count("*").alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    n_scored = F.coalesce("n", F.lit(0).cast("bigint"))
+    dropped = (F.col("n_test") - n_scored) / F.col("n_test")
+    return offered.join(scored, "month", "left").select("month", "n_test", n_scored.alias("n_scored"), dropped.alias("dropped_share"), "rmse")
+
+
 def rmse_gate(rmse_row: DataFrame, threshold: float = 1.2) -> DataFrame:
     """RMSE with its 4-decimal text and a ``passed`` flag (strictly below ``threshold``).
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import clean as C
 from reelrank.operators import conform as K
 from reelrank.operators import profile as P
+from reelrank.operators.films import film_ids, merge_films
 from reelrank.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -245,3 +246,25 @@ def import_csv_job(spark: SparkSession, source_root: str, out_root: str, overwri
     if profile is None:
         return spark.createDataFrame([], "table string, column string, type string, n_rows bigint, n_null bigint, n_distinct bigint")
     return profile
+
+
+MERGE_DUPLICATE_FILMS_SQL = f"""WITH RECURSIVE {CLEAN_RATINGS_CTE},
+pairs AS (SELECT a.movieId AS a, b.movieId AS b FROM links a JOIN links b ON a.imdbId = b.imdbId
+          UNION SELECT a.movieId, b.movieId FROM links a JOIN links b ON a.tmdbId = b.tmdbId),
+reached AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reached r JOIN pairs p ON p.a = r.b),
+films AS (SELECT a AS item_id, CAST(min(b) AS INTEGER) AS film_id FROM reached GROUP BY a)
+SELECT r.user_id, coalesce(f.film_id, r.item_id) AS film_id, first(r.rating ORDER BY r.ts DESC, r.rating DESC) AS rating,
+       max(r.ts) AS ts, count(*) AS n_merged
+FROM clean_ratings r LEFT JOIN films f ON f.item_id = r.item_id GROUP BY r.user_id, coalesce(f.film_id, r.item_id)"""
+
+
+def merge_duplicate_films_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
+    """Ratings per user and film; writes every linked movie and its film as ``films`` under ``out_dir``."""
+    films = film_ids(K.conform_links(tables.read_links(spark, root)))
+    path = sinks.write_parquet(films, os.path.join(out_dir, "films"), overwrite=overwrite)
+    return merge_films(clean_ratings_at(spark, root), spark.read.parquet(path))
+
+
+def merge_duplicate_films(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ratings with the votes of catalogue ids that are one film counted together."""
+    return merge_duplicate_films_job(spark, root, sinks.new_run_dir(spark, "merge_duplicate_films"))

@@ -231,6 +231,12 @@ def _refit_model(spark: SparkSession, root: str, job: str) -> tuple[ALSModel, Da
     return model, splits
 
 
+def model_aging(spark: SparkSession, root: str) -> DataFrame:
+    """How a model that is never refitted loses accuracy and reach, per month of the test ratings."""
+    model, splits = _refit_model(spark, root, "model_aging")
+    return E.accuracy_by_month(_test(splits), A.predict_ratings(model, _test(splits)))
+
+
 def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 movies for every evaluation user from the refitted model, as nested lists."""
     model, splits = _refit_model(spark, root, "recommend_for_users")

@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators import als as A
 from reelrank.operators import requests as R
 from reelrank.operators import views as V
+from reelrank.operators.split import union_train_validation
 from reelrank.plans.cleaning import CLEAN_MOVIES_CTE, CLEAN_RATINGS_CTE, clean_movies_at, clean_ratings_at
 from reelrank.plans.evaluation import BASELINE_CTE, stored_recommendations
-from reelrank.plans.modelling import batch_recommend_job
+from reelrank.plans.modelling import BATCH_SCHEMA, batch_recommend_job
+from reelrank.plans.splitting import prepared_splits
 from reelrank.sources import sinks, tables
 
 REQUESTS_CTE = """req AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(user_ref) AS user_ref,
@@ -124,6 +127,47 @@ def model_recommendation_requests(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_requests_job(spark, root, os.path.join(run, "answers"), export=os.path.join(run, "parquet"))
 
 
+def exported_requests_job(spark: SparkSession, root: str, out_dir: str, export: str, overwrite: bool = False) -> DataFrame:
+    """Answer valid recommendation requests from the batch job's CSV export at ``export``.
+
+    Writes the validated requests, the quarantine and ``recommendation_responses`` under ``out_dir``.
+    """
+    validated = request_validation_job(spark, root, out_dir, overwrite=overwrite)
+    answers = R.exported_requests(validated, sinks.read_csv(spark, export, BATCH_SCHEMA))
+    return spark.read.parquet(sinks.write_parquet(answers, os.path.join(out_dir, "recommendation_responses"), overwrite=overwrite))
+
+
+def serve_exported_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Run the batch job, then answer every logged recommendation request from its CSV export."""
+    run = sinks.new_run_dir(spark, "serve_exported_recommendations")
+    batch_recommend_job(spark, root, run)
+    return exported_requests_job(spark, root, os.path.join(run, "answers"), os.path.join(run, "csv"))
+
+
+def recommendation_outcomes_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
+    """What users did with the movies that a model, fitted before their requests, would have listed.
+
+    The model knows ratings up to the end of validation; requests made later are
+    answered. Writes ``lists``, the list behind every request, under ``out_dir``.
+    """
+    splits = prepared_splits(spark, root, out_dir, overwrite=overwrite)
+    model = A.fit_als(union_train_validation(splits), A.PRIOR_PARAMS)
+    known_until = splits.where("split <> 'test'").agg(F.max("ts").alias("known_until"))
+    requests = validated_requests(spark, root).where("valid and endpoint = 'recommendations'")
+    requests = requests.crossJoin(F.broadcast(known_until)).where(F.unix_micros("requested_at") > F.col("known_until") * 1_000_000)
+    requests = requests.select("request_id", "user_id", "limit_value", "requested_at")
+    users = requests.select(F.expr("try_cast(user_id as int)").alias("user_id")).where("user_id is not null")
+    best = A.flatten_recommendations(A.recommend_for_users(model, users, V.MAX_LIST_LIMIT))
+    lists = R.lists_with_later_ratings(requests, best, splits)
+    path = sinks.write_parquet(lists, os.path.join(out_dir, "lists"), overwrite=overwrite)
+    return R.recommendation_outcomes(spark.read.parquet(path))
+
+
+def recommendation_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether users later rated and liked the movies listed for their requests."""
+    return recommendation_outcomes_job(spark, root, sinks.new_run_dir(spark, "recommendation_outcomes"))
+
+
 HISTORY_CTE = f"""{CLEAN_RATINGS_CTE}, {CLEAN_MOVIES_CTE},
 latest AS (SELECT r.user_id, r.item_id, m.title, r.rating, r.ts,
                   strftime(make_timestamp(r.ts * 1000000), '%Y-%m-%d') AS date,
