@@ -1,7 +1,7 @@
 """Repeated lines by a hash group-by and a deletion-neighbourhood join, in built-in SQL only.
 
 Exact repeats are found at every length, by grouping hashes of the lines. Two
-lines of ``MIN_WORDS`` words or more are also near when one changed, added or
+lines of ``MIN_WORDS`` words or more (or as the caller says) are also near when one changed, added or
 missing word turns one into the other. Deleting each word of such a line in turn
 gives its deletion neighbourhood; near lines share a member of it. Members are
 joined as hashed keys, and for each key only the earliest line is carried on, so
@@ -37,12 +37,14 @@ def _words() -> Column:
     return F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
 
 
-def repeated_lines(docs: DataFrame, run: Run, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, run: Run, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
     """Lines that repeat an earlier one: ``id``, ``line`` (from 0) and where the earlier line is.
 
     Lines are compared as sequences of words, so white space does not matter.
     Earlier means a smaller id, then a smaller line number, judged on the
-    input. Lines of fewer than ``MIN_WORDS`` words are listed if they equal an
+    input. Lines of fewer than ``min_words`` words are listed if they equal an
     earlier one; lines without words, which part paragraphs, never are.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -53,7 +55,7 @@ def repeated_lines(docs: DataFrame, run: Run, id_col: str = "doc_id", text_col:
     keyed = worded.select(
         F.struct("id", "line").alias("at"),
         F.struct("n", F.xxhash64("words").alias("k1"), F.xxhash64(F.lit(3), "words").alias("k2")).alias("key"),
-        F.when(F.col("n") >= MIN_WORDS, F.expr(_HALVES)).alias("halves"),
+        F.when(F.col("n") >= min_words, F.expr(_HALVES)).alias("halves"),
     )
     keyed = run.save(keyed, "lines")
     firsts = run.save(keyed.groupBy("key", "halves").agg(F.min("at").alias("first"), F.count("*").alias("lines")), "firsts")
@@ -110,10 +112,12 @@ def _near(texts: DataFrame, hopeful: DataFrame, run: Run) -> DataFrame:
     return pairs.withColumn("same", same.cast("int")).where(rest).select("at", "first")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
     """Documents without lines that repeat an earlier line, or differ from one in a single word.
 
-    Only lines of ``MIN_WORDS`` words or more are compared up to a word; equal
+    Only lines of ``min_words`` words or more are compared up to a word; equal
     lines go at any length, but for those without words. The earliest such line
     stays. Returns every input row and column with its text rewritten, plus ``n_lines_dropped``. A null text stays null, a text
     that loses every line becomes empty, and a text that loses none is
@@ -121,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     document: a line that both hold at the same place is not a repeat.
     """
     run = Run(docs.sparkSession, "line-dedup")
-    dropped = repeated_lines(docs, run, id_col, text_col).groupBy(F.col("id").alias("__id")).agg(F.collect_set("line").alias("__dropped"))
+    dropped = repeated_lines(docs, run, id_col, text_col, min_words).groupBy(F.col("id").alias("__id")).agg(F.collect_set("line").alias("__dropped"))
     joined = docs.join(dropped, docs[id_col].eqNullSafe(dropped["__id"]), "left")
     lines = joined.withColumn("__lines", F.split(F.col(text_col), "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(__lines) - 1), __dropped), i -> __lines[i])")

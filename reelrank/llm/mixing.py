@@ -3,14 +3,15 @@
 Documents are summed by membership pattern (the set of sources they belong to).
 Word capacity then flows from patterns to source quotas; each further copy of a
 pattern's words costs more than the one before, so repetition is spread before
-it is stacked. Only these sums reach the driver: one row per distinct pattern.
+it is stacked. A source that shares no document with another needs no search: its
+quota is taken from its own words. Only these sums reach the driver: one row per distinct pattern.
 The documents themselves are chosen by a seeded order, cut where each pattern's
 flow is used up.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -49,8 +50,21 @@ def route(patterns: Sequence[tuple[Sequence[int], int]], targets: Sequence[int],
     """Words to take from each pattern so that the source quotas fill at least cost.
 
     ``patterns`` are (members, words). The k-th copy of a word costs k - 1.
-    Flow is augmented along cheapest paths of the residual graph.
+    Only sources that share patterns, or have several, take part in the flow.
     """
+    uses = Counter(s for members, _ in patterns for s in members)
+    tied = [p for p, (members, _) in enumerate(patterns) if len(members) > 1 or uses[members[0]] > 1]
+    taken = [min(targets[members[0]], copies * words) for members, words in patterns]
+    if tied:
+        place = {s: i for i, s in enumerate(sorted({s for p in tied for s in patterns[p][0]}))}
+        joint = [([place[s] for s in patterns[p][0]], patterns[p][1]) for p in tied]
+        for p, words in zip(tied, _flow(joint, [targets[s] for s in place], copies)):
+            taken[p] = words
+    return taken
+
+
+def _flow(patterns: Sequence[tuple[Sequence[int], int]], targets: Sequence[int], copies: int) -> list[int]:
+    """Words from each pattern: flow is augmented along cheapest paths of the residual graph."""
     n, sink = len(patterns), 1 + len(patterns) + len(targets)
     graph: list[list[list]] = [[] for _ in range(sink + 1)]  # arcs: [to, room, cost, place of the reverse arc]
 
@@ -127,7 +141,10 @@ def mix(
     totals = sized.groupBy("sources").agg(F.sum("size").alias("words")).collect()
     names = sorted({s for row in totals for s in row.sources}, key=lambda s: (s is None, s or ""))
     place = {s: i for i, s in enumerate(names)}
-    own = [sum(row.words for row in totals if s in row.sources) for s in names]
+    words: Counter = Counter()
+    for row in totals:
+        words.update(dict.fromkeys(row.sources, row.words))
+    own = [words[s] for s in names]
     targets = quotas(own, weigh(names), share * sum(row.words for row in totals))
     flows = route([([place[s] for s in row.sources], row.words) for row in totals], [round(t) for t in targets])
     plan = spark.createDataFrame(

@@ -164,6 +164,8 @@ def test_short_lines_go_only_if_they_equal_an_earlier_one(spark):
     rows = [(1, "Read more\n\n漢字漢字漢字漢字\none two"), (2, "Read  more\n\n漢字漢字漢字漢字\none three\nRead"), (3, "one two\nend")]
     cut = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.n_lines_dropped) for r in cut} == {1: (rows[0][1], 0), 2: ("\none three\nRead", 2), 3: ("end", 1)}
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=2).collect()
+    assert {r.doc_id: (r.text, r.n_lines_dropped) for r in cut} == {1: (rows[0][1], 0), 2: ("\nRead", 3), 3: ("end", 1)}
 
 
 def test_repeats_match_every_50_byte_string(docs, texts):
@@ -353,6 +355,17 @@ def test_overlapping_sources_share_documents_before_repeating_them():
     assert mixing.quotas([100, 10, 100], [1, 2, 1], 150) == [65, 20, 65]
 
 
+def test_sources_of_their_own_need_no_flow():
+    """100,000 separate sources beside two that overlap; the same words as when all of them flow."""
+    patterns = [([i], 10 + i % 7) for i in range(100_000)] + [([100_000], 100), ([100_001], 20), ([100_000, 100_001], 80)]
+    sizes = [words for _, words in patterns[:100_000]] + [180, 100]
+    targets = [round(t) for t in mixing.quotas(sizes, mixing.repeating_weights(sizes), 1.5 * sum(w for _, w in patterns))]
+    taken = mixing.route(patterns, targets)
+    assert taken[:100_000] == targets[:100_000] and sum(taken[100_000:]) == sum(targets[100_000:])
+    few = patterns[:40] + [([40], 100), ([41], 20), ([40, 41], 80)]
+    assert mixing.route(few, targets[:40] + [100, 100]) == mixing._flow(few, targets[:40] + [100, 100], 2)
+
+
 def chats_by_hand(turns: list[tuple]) -> Counter:
     """Plain rendering of every dialogue for each speaker, with the learnt passages."""
     dialogues: dict = {}
