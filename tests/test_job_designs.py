@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from conftest import data_root
 from reelrank.operators import als
@@ -19,6 +20,20 @@ def test_als_blocks_do_not_follow_the_input(spark):
     assert als.als_estimator(als.AlsParams()).getNumUserBlocks() == als.BLOCKS
 
 
+def test_a_longer_fit_keeps_no_more_shuffle_files(spark):
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(40) for i in range(30)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files_left(iterations: int) -> int:
+        before = disk.getAllFiles().size()
+        als.fit_als(ratings, als.AlsParams(2, 0.1, iterations))
+        time.sleep(2)  # files are removed in the background
+        return disk.getAllFiles().size() - before
+
+    assert files_left(12) <= files_left(3) + 2 * als.BLOCKS
+
+
 def test_rmse_writes_no_split_table(spark):
     runs = os.path.join(sinks.shared_dir(spark).removeprefix("file:"), "reelrank-runs")
     before = {d: sorted(os.listdir(os.path.join(runs, d))) for d in os.listdir(runs)} if os.path.isdir(runs) else {}
