@@ -86,6 +86,11 @@ def _valid_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return C.valid_ratings(typed)
 
 
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch's rows to ``path`` under ``batch_id=<id>``."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def _append_changes(path: str):
     """A ``foreachBatch`` writer appending a batch's changed keys under ``batch_id=<id>``."""
 
@@ -96,6 +101,10 @@ def _append_changes(path: str):
     return write
 
 
+def _start_batches(valid: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
+    return _start(valid, checkpoint, available_now).foreachBatch(write).start()
+
+
 def merged_table(spark: SparkSession, out_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Current table of a stream's changes: one row for each key."""
     return merge(spark.read.parquet(os.path.join(out_dir, "changes")).drop("batch_id"))
@@ -110,24 +119,19 @@ def start_latest_ratings(
 ) -> StreamingQuery:
     """Keep each (user, item)'s current rating from a rating stream.
 
-    The state store holds the current ``(ts, rating)`` per pair, updated by a
-    streaming ``max``: a later time wins and, at the same time, the higher
-    rating, so a late row with an older time never replaces a newer one.
-    Every batch appends the pairs it changed to ``out_dir/changes`` (one
-    folder per batch); a replay after a failure appends the same values
-    again, which merging discards (see :func:`latest_ratings_table`).
+    Every batch is reduced to its newest rating per pair and appended to
+    ``out_dir/changes`` (one folder per batch); :func:`latest_ratings_table`
+    merges them. A later time wins and, at the same time, the higher rating, so
+    a late row with an older time never replaces a newer one, and a replay after
+    a failure, which appends the same values again, changes nothing. No pair is
+    held in a state store, which would have to fit in the executors' memory.
     """
     valid = _valid_stream(spark, source, max_files_per_trigger)
-    current = valid.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating")).alias("cur")).select(
-        "user_id", "item_id", F.col("cur.rating").alias("rating"), F.col("cur.ts").alias("ts")
-    )
-    writer = (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "latest"))
-        .foreachBatch(_append_changes(os.path.join(out_dir, "changes")))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append(merge_latest(batch), os.path.join(out_dir, "changes"), batch_id)
+
+    return _start_batches(valid, os.path.join(out_dir, "_checkpoints", "latest"), write, available_now)
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:

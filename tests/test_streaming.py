@@ -72,6 +72,8 @@ def test_latest_ratings_upsert_equals_batch_cleaning(spark):
     got = sorted(tuple(r) for r in J.latest_ratings_table(spark, out).collect())
     assert got == expected
     assert (1, 10, 5.0, 200) in got and (2, 11, 3.0, 60) in got
+    # Pairs are not held in the executors' memory.
+    assert not os.path.exists(os.path.join(out, "_checkpoints", "latest", "state"))
 
 
 def test_item_activity_counts_distinct_raters(spark):
