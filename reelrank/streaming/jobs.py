@@ -91,16 +91,6 @@ def _append(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def _append_changes(path: str):
-    """A ``foreachBatch`` writer appending a batch's changed keys under ``batch_id=<id>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.write.mode("append").partitionBy("batch_id").parquet(path)
-
-    return write
-
-
 def _start_batches(valid: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
     return _start(valid, checkpoint, available_now).foreachBatch(write).start()
 
@@ -153,19 +143,31 @@ def start_item_activity(
 ) -> StreamingQuery:
     """Running number of distinct users with a valid rating of each movie.
 
-    Pairs are deduplicated in state first, so repeats and re-ratings add
-    nothing; the per-item count is then a streaming aggregate whose changed
-    rows each batch appends to ``out_dir/changes``.
+    Every batch appends the pairs that no earlier batch had to ``out_dir/pairs``,
+    so repeats and re-ratings add nothing, and the new count of each of their
+    movies to ``out_dir/changes``. Only earlier batches are looked at, so a replay
+    after a failure appends the same rows again, which changes no count.
     """
-    pairs = _valid_stream(spark, source, max_files_per_trigger).dropDuplicates(["user_id", "item_id"])
-    counts = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings_item"))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "activity"))
-        .foreachBatch(_append_changes(os.path.join(out_dir, "changes")))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    valid = _valid_stream(spark, source, max_files_per_trigger).select("user_id", "item_id")
+    pairs, changes = os.path.join(out_dir, "pairs"), os.path.join(out_dir, "changes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        read = batch.sparkSession.read
+        new = batch.distinct()
+        if batch_id:
+            known = read.schema("user_id int, item_id int, batch_id bigint").parquet(pairs).where(F.col("batch_id") < batch_id)
+            new = new.join(known, ["user_id", "item_id"], "left_anti")
+        _append(new, pairs, batch_id)
+        own = read.schema("user_id int, item_id int, batch_id bigint").parquet(pairs).where(F.col("batch_id") == batch_id)
+        counts = own.select("user_id", "item_id").distinct().groupBy("item_id").agg(F.count("*").alias("n_ratings_item"))
+        if batch_id:
+            before = read.schema("item_id int, n_ratings_item bigint, batch_id bigint").parquet(changes).where(F.col("batch_id") < batch_id)
+            before = merge_counts(before).withColumnRenamed("n_ratings_item", "n_before")
+            total = F.col("n_ratings_item") + F.coalesce("n_before", F.lit(0))
+            counts = counts.join(before, "item_id", "left").select("item_id", total.alias("n_ratings_item"))
+        _append(counts, changes, batch_id)
+
+    return _start_batches(valid, os.path.join(out_dir, "_checkpoints", "activity"), write, available_now)
 
 
 def merge_counts(rows: DataFrame) -> DataFrame:

@@ -81,6 +81,7 @@ def test_item_activity_counts_distinct_raters(spark):
     clean = C.clean_ratings(K.conform_ratings(_all_rows(spark)))
     expected = sorted(tuple(r) for r in clean.groupBy("item_id").count().collect())
     assert sorted(tuple(r) for r in J.item_activity_table(spark, out).collect()) == expected
+    assert not os.path.exists(os.path.join(out, "_checkpoints", "activity", "state"))
 
 
 def test_request_validation_emits_each_id_once(spark):
