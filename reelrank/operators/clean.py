@@ -9,6 +9,7 @@ from reelrank.functions.text import is_blank
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
+ROWS = 1_000_000  # ratings cleaned in one task
 
 
 def valid_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING) -> DataFrame:
@@ -22,25 +23,29 @@ def valid_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RA
     )
 
 
-def latest_per_pair(ratings: DataFrame) -> DataFrame:
+def latest_per_pair(ratings: DataFrame, n_rows: int = 0) -> DataFrame:
     """One row per (user_id, item_id): the latest ``ts``, then the higher rating.
 
     Two grouped aggregates over plain values rather than a window or a ``max``
     of ``(ts, rating)``: both hash instead of sorting the log. The rows are dealt
     out by pair first, which serves both aggregates, so the log is shuffled once.
-    The result does not depend on row order.
+    The result does not depend on row order. Tasks hold their pairs in memory;
+    with the number of rows given as ``n_rows``, more rows make more tasks, not
+    larger ones.
     """
-    ratings = ratings.repartition("user_id", "item_id")
+    parts = [-(-n_rows // ROWS)] if n_rows > ROWS * ratings.sparkSession.sparkContext.defaultParallelism else []
+    ratings = ratings.repartition(*parts, "user_id", "item_id")
     highest = ratings.groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating"))
     return highest.groupBy("user_id", "item_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
 
 
-def clean_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING) -> DataFrame:
+def clean_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RATING, n_rows: int = 0) -> DataFrame:
     """Drop incomplete and out-of-range ratings, then keep each pair's latest rating.
 
-    Ratings of movies missing from the catalogue are kept.
+    Ratings of movies missing from the catalogue are kept. ``n_rows`` is the number
+    of ratings, if known (see :func:`latest_per_pair`).
     """
-    return latest_per_pair(valid_ratings(ratings, lo, hi))
+    return latest_per_pair(valid_ratings(ratings, lo, hi), n_rows)
 
 
 def clean_movies(movies: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def clean_ratings_at(spark: SparkSession, root: str, users: DataFrame | None = N
     ratings = conformed_ratings(spark, root)
     if users is not None:
         ratings = ratings.join(users, "user_id", "left_semi").select(ratings.columns)
-    return C.clean_ratings(ratings)
+    # Parquet files know their number of rows, so no column is read for it.
+    return C.clean_ratings(ratings, n_rows=tables.read_ratings(spark, root).count())
 
 
 def clean_movies_at(spark: SparkSession, root: str) -> DataFrame:

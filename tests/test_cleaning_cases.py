@@ -100,3 +100,12 @@ def test_profile_of_whole_history(spark):
     latest = V.user_profile(df, last_n=100).first()
     assert whole.n_ratings == 150 and latest.n_ratings == 100
     assert whole.worst_rating <= whole.mean_rating <= whole.best_rating
+
+
+def test_more_ratings_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS", 10)
+    rows = [(u, i, 1.0 + u % 4, 100 * t) for u in range(40) for i in range(5) for t in range(2)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double, ts bigint")
+    cleaned = C.clean_ratings(ratings, n_rows=len(rows))
+    assert cleaned.rdd.getNumPartitions() == 40
+    assert sorted(map(tuple, cleaned.collect())) == sorted(r for r in rows if r[3] == 100)
