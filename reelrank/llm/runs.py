@@ -9,11 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.sinks import new_run_dir
-
-
-# While this is on, a query's shuffle files go when it ends. Nothing reads them after the table is written.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from reelrank.sources.sinks import new_run_dir, save_step
 
 
 class Run:
@@ -25,11 +21,4 @@ class Run:
 
     def save(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` as Parquet and return the written table."""
-        path = f"{self.folder}/{name}"
-        before = self.spark.conf.get(CLEANUP, None)
-        self.spark.conf.set(CLEANUP, "true")
-        try:
-            df.write.option("compression", compression).parquet(path)
-        finally:
-            self.spark.conf.unset(CLEANUP) if before is None else self.spark.conf.set(CLEANUP, before)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return save_step(df, f"{self.folder}/{name}", compression)

@@ -7,6 +7,7 @@ import time
 
 from conftest import data_root
 from reelrank.operators import als
+from reelrank.operators.history import point_in_time_means
 from reelrank.plans import evaluation, modelling, serving
 from reelrank.sources import sinks
 
@@ -34,6 +35,17 @@ def test_a_longer_fit_keeps_no_more_shuffle_files(spark):
     assert files_left(12) <= files_left(3) + 2 * als.BLOCKS
 
 
+def test_steps_of_known_means_free_their_shuffle_files(spark):
+    rows = [(u, i, 1.0 + u % 4, 50_000 * (u + i)) for u in range(40) for i in range(10)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double, ts bigint")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    means = point_in_time_means(ratings, sinks.new_run_dir(spark, "known_means"))
+    time.sleep(2)  # files are removed in the background
+    assert disk.getAllFiles().size() <= before
+    assert sorted(map(tuple, means.collect())) == sorted(map(tuple, point_in_time_means(ratings).collect()))
+
+
 def test_rmse_writes_no_split_table(spark):
     runs = os.path.join(sinks.shared_dir(spark).removeprefix("file:"), "reelrank-runs")
     before = {d: sorted(os.listdir(os.path.join(runs, d))) for d in os.listdir(runs)} if os.path.isdir(runs) else {}
