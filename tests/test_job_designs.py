@@ -35,6 +35,17 @@ def test_a_longer_fit_keeps_no_more_shuffle_files(spark):
     assert files_left(12) <= files_left(3) + 2 * als.BLOCKS
 
 
+def test_a_model_in_use_keeps_no_shuffle_files_of_its_fit(spark):
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(40) for i in range(30)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    model = als.fit_als(ratings, als.AlsParams(2, 0.1, 2))
+    time.sleep(2)  # files are removed in the background
+    assert disk.getAllFiles().size() <= before
+    assert als.predict_ratings(model, ratings).count() == len(rows)
+
+
 def test_steps_of_known_means_free_their_shuffle_files(spark):
     rows = [(u, i, 1.0 + u % 4, 50_000 * (u + i)) for u in range(40) for i in range(10)]
     ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double, ts bigint")
