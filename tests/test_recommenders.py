@@ -72,6 +72,15 @@ def test_similar_movies_equal_all_pairs(spark, fans, liked):
     assert {tuple(r) for r in N.similar_movies(liked, movies).collect()} == expected
 
 
+def test_similar_movies_write_no_pairs(spark):
+    """Two users who like 1,500 movies make a million pairs; only sets and the best pairs are stored and shuffled."""
+    liked = spark.range(3000).selectExpr("int(id % 2) AS user_id", "int(id / 2) AS item_id")
+    movies = spark.createDataFrame([], "item_id int, title string, genres string")
+    best = N.similar_movies(liked, movies, k=2, min_fans=2)
+    assert "Generate" not in best._jdf.queryExecution().optimizedPlan().toString()
+    assert best.count() == 3000 and best.where("similarity <> 1 OR n_both <> 2 OR similar_item_id > 2").isEmpty()
+
+
 def test_neighbour_lists(spark):
     near = spark.createDataFrame([(1, 2), (1, 3)], "user_id int, neighbour_id int")
     train = spark.createDataFrame([(2, 10, 5.0, 1), (3, 10, 2.0, 1), (2, 11, 4.5, 1), (3, 12, 4.5, 1), (4, 13, 5.0, 1)], RATINGS)
