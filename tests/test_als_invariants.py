@@ -107,6 +107,23 @@ def test_grid_search_picks_lowest(planted):
     assert len({r["n_scored"] for r in rows}) == 1
 
 
+def test_large_tables_are_fitted_one_at_a_time(planted, monkeypatch):
+    running, most, fit = [], [], A.fit_als
+
+    def watched(train, params, *args):
+        running.append(params)
+        most.append(len(running))
+        try:
+            return fit(train, params, *args)
+        finally:
+            running.remove(params)
+
+    monkeypatch.setattr(A, "fit_als", watched)
+    monkeypatch.setattr(A, "FITTED_AT_ONCE", planted.count())
+    rows, _ = A.grid_search(planted, planted, [A.AlsParams(2, x, 1) for x in (0.05, 0.1, 0.2)], parallelism=3)
+    assert len(rows) == 3 and most == [1, 1, 1]
+
+
 def test_grid_search_raises_when_nothing_scores(spark, planted):
     cold = spark.createDataFrame([(999, 999, 3.0)], "user_id int, item_id int, rating double")
     with pytest.raises(ValueError):
