@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import is_blank
@@ -23,6 +23,11 @@ def valid_ratings(ratings: DataFrame, lo: float = MIN_RATING, hi: float = MAX_RA
     )
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> list[int]:
+    """Into how many tasks ``n_rows`` ratings are dealt; empty for few rows, where the session's number does."""
+    return [-(-n_rows // ROWS)] if n_rows > ROWS * spark.sparkContext.defaultParallelism else []
+
+
 def latest_per_pair(ratings: DataFrame, n_rows: int = 0) -> DataFrame:
     """One row per (user_id, item_id): the latest ``ts``, then the higher rating.
 
@@ -33,8 +38,7 @@ def latest_per_pair(ratings: DataFrame, n_rows: int = 0) -> DataFrame:
     with the number of rows given as ``n_rows``, more rows make more tasks, not
     larger ones.
     """
-    parts = [-(-n_rows // ROWS)] if n_rows > ROWS * ratings.sparkSession.sparkContext.defaultParallelism else []
-    ratings = ratings.repartition(*parts, "user_id", "item_id")
+    ratings = ratings.repartition(*tasks_for(ratings.sparkSession, n_rows), "user_id", "item_id")
     highest = ratings.groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating"))
     return highest.groupBy("user_id", "item_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
 

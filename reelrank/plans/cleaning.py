@@ -29,13 +29,20 @@ def conformed_movies(spark: SparkSession, root: str) -> DataFrame:
     return K.conform_movies(tables.read_movies(spark, root))
 
 
-def clean_ratings_at(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
-    """Clean ratings, only of the given users (``user_id``) if any; the others are dropped before cleaning."""
+def clean_ratings_at(spark: SparkSession, root: str, users: DataFrame | None = None, by_user: bool = False) -> DataFrame:
+    """Clean ratings, only of the given users (``user_id``) if any; the others are dropped before cleaning.
+
+    With ``by_user``, each user's ratings of a large table are brought together, in
+    more tasks for more ratings: histories and profiles then sort them where they are.
+    """
     ratings = conformed_ratings(spark, root)
     if users is not None:
         ratings = ratings.join(users, "user_id", "left_semi").select(ratings.columns)
     # Parquet files know their number of rows, so no column is read for it.
-    return C.clean_ratings(ratings, n_rows=tables.read_ratings(spark, root).count())
+    n_rows = tables.read_ratings(spark, root).count()
+    cleaned = C.clean_ratings(ratings, n_rows=n_rows)
+    tasks = C.tasks_for(spark, n_rows) if by_user else []
+    return cleaned.repartition(*tasks, "user_id") if tasks else cleaned
 
 
 def clean_movies_at(spark: SparkSession, root: str) -> DataFrame:

@@ -260,7 +260,7 @@ FROM latest WHERE pos <= 100 GROUP BY user_id"""
 
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, best and worst rating over each user's latest 100 ratings."""
-    return V.user_profile(clean_ratings_at(spark, root), last_n=100)
+    return V.user_profile(clean_ratings_at(spark, root, by_user=True), last_n=100)
 
 
 HISTORY_LABELS_SQL = f"""WITH {HISTORY_CTE}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import clean as C
 from reelrank.operators import conform as K
 from reelrank.operators import profile as P
+from reelrank.plans import serving
 
 RATINGS = "user_id int, item_id int, rating double, ts bigint"
 
@@ -109,3 +110,13 @@ def test_more_ratings_make_more_tasks_not_larger_ones(spark, monkeypatch):
     cleaned = C.clean_ratings(ratings, n_rows=len(rows))
     assert cleaned.rdd.getNumPartitions() == 40
     assert sorted(map(tuple, cleaned.collect())) == sorted(r for r in rows if r[3] == 100)
+
+
+def test_profiles_of_more_ratings_take_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path):
+    rows = [(u, i, 1.0 + u % 4, 100 * i) for u in range(80) for i in range(5)]
+    spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long").write.parquet(f"{tmp_path}/ratings.parquet")
+    plain = sorted(map(tuple, serving.user_profile(spark, str(tmp_path)).collect()))
+    monkeypatch.setattr(C, "ROWS", 5)
+    profiles = serving.user_profile(spark, str(tmp_path))
+    assert profiles.rdd.getNumPartitions() == 80
+    assert sorted(map(tuple, profiles.collect())) == plain
