@@ -188,7 +188,7 @@ SELECT request_id, user_id, CAST(len(h) AS INTEGER) AS n_returned, h AS ratings
 def history_requests_job(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Answer valid history requests; writes quarantine and responses under ``out_dir``."""
     validated = request_validation_job(spark, root, out_dir, overwrite=overwrite)
-    ratings = clean_ratings_at(spark, root, users=history_users(validated))
+    ratings = clean_ratings_at(spark, root, users=history_users(validated), by_user=True)
     answers = R.history_requests(validated, ratings, clean_movies_at(spark, root))
     path = sinks.write_parquet(answers, os.path.join(out_dir, "history_responses"), overwrite=overwrite)
     return spark.read.parquet(path)
