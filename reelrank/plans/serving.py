@@ -211,7 +211,7 @@ FROM users u LEFT JOIN prof p ON p.user_id = u.user_id"""
 def profile_requests(spark: SparkSession, root: str) -> DataFrame:
     """Profile panel over the latest 100 ratings of every user named by a valid history request."""
     validated = validated_requests(spark, root)
-    return R.profile_requests(validated, clean_ratings_at(spark, root, users=history_users(validated)), last_n=100)
+    return R.profile_requests(validated, clean_ratings_at(spark, root, users=history_users(validated), by_user=True), last_n=100)
 
 
 TOP_RECOMMENDATIONS_SQL = f"""WITH {STORED_CTE}
