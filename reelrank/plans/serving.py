@@ -249,7 +249,7 @@ SELECT user_id, CAST(pos AS INTEGER) AS pos, item_id, title, rating, ts, date FR
 
 def user_history(spark: SparkSession, root: str) -> DataFrame:
     """Every user's 50 latest ratings with title, time and UTC date."""
-    return V.user_history(clean_ratings_at(spark, root), clean_movies_at(spark, root), limit=50)
+    return V.user_history(clean_ratings_at(spark, root, by_user=True), clean_movies_at(spark, root), limit=50)
 
 
 USER_PROFILE_SQL = f"""WITH {HISTORY_CTE}
@@ -272,5 +272,5 @@ FROM latest WHERE pos <= 15"""
 
 def history_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display labels for each user's 15 latest ratings."""
-    history = V.user_history(clean_ratings_at(spark, root), clean_movies_at(spark, root), limit=15)
+    history = V.user_history(clean_ratings_at(spark, root, by_user=True), clean_movies_at(spark, root), limit=15)
     return V.history_labels(history)
