@@ -131,8 +131,13 @@ SELECT CAST(pos AS INTEGER) AS pos, user_id, item_id, title, rating, prediction
 
 
 def compare_for_users(spark: SparkSession, root: str) -> DataFrame:
-    """Actual against predicted for five users, best predictions first, 50 rows at most."""
-    return E.compare_for_users(_errors(spark, root), n_users=5, n_rows=50)
+    """Actual against predicted for five users, best predictions first, 50 rows at most.
+
+    The errors are needed twice, to find the users and to list their rows, so the splits are written once.
+    """
+    splits = prepared_splits(spark, root, sinks.new_run_dir(spark, "compare_for_users"))
+    errors = E.prediction_errors(B.item_mean_predictions(splits), clean_movies_at(spark, root))
+    return E.compare_for_users(errors, n_users=5, n_rows=50)
 
 
 EVALUATION_USERS_SQL = f"WITH {BASELINE_CTE} SELECT user_id FROM eval_users"

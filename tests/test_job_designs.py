@@ -81,3 +81,8 @@ def test_histories_are_built_for_requested_users_only(spark):
     semi = next(i for i, x in enumerate(lines) if "LeftSemi" in x)
     latest = next(i for i, x in enumerate(lines) if "Aggregate" in x and "max(" in x)
     assert latest < semi
+
+
+def test_a_comparison_for_users_cleans_the_ratings_once(spark):
+    files = evaluation.compare_for_users(spark, data_root("sf0.001")).inputFiles()
+    assert files and not any("ratings.parquet" in f for f in files)
