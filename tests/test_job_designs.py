@@ -6,7 +6,7 @@ import os
 import time
 
 from conftest import data_root
-from reelrank.operators import als
+from reelrank.operators import als, content
 from reelrank.operators.history import point_in_time_means
 from reelrank.plans import evaluation, modelling, serving
 from reelrank.sources import sinks
@@ -83,6 +83,15 @@ def test_histories_are_built_for_requested_users_only(spark):
     assert latest < semi
 
 
+def test_users_meet_genre_sets_in_many_tasks(spark):
+    train = spark.createDataFrame([(1, 7, 4.0), (2, 8, 3.0)], "user_id int, item_id int, rating double")
+    sets = spark.createDataFrame([(7, ["Drama"]), (8, ["Drama", "War"])], "item_id int, genres array<string>")
+    lists = content.content_recommendations(train, content.genre_tastes(train, sets, train), sets)
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    assert any("RepartitionByExpression [user_id" in x and x.endswith(f"], {tasks}") for x in plan.splitlines())
+
+
 def test_a_comparison_for_users_cleans_the_ratings_once(spark):
     files = evaluation.compare_for_users(spark, data_root("sf0.001")).inputFiles()
     assert files and not any("ratings.parquet" in f for f in files)
