@@ -6,9 +6,9 @@ import os
 import time
 
 from conftest import data_root
-from reelrank.operators import als, content
+from reelrank.operators import als, clean, content
 from reelrank.operators.history import point_in_time_means
-from reelrank.plans import evaluation, modelling, serving
+from reelrank.plans import evaluation, modelling, serving, trends
 from reelrank.sources import sinks
 
 
@@ -95,3 +95,12 @@ def test_users_meet_genre_sets_in_many_tasks(spark):
 def test_a_comparison_for_users_cleans_the_ratings_once(spark):
     files = evaluation.compare_for_users(spark, data_root("sf0.001")).inputFiles()
     assert files and not any("ratings.parquet" in f for f in files)
+
+
+def test_genre_shares_of_large_tables_are_counted_in_more_tasks(spark, monkeypatch):
+    root = data_root("sf0.001")
+    expected = sorted(map(tuple, trends.user_genre_affinity(spark, root).collect()))
+    monkeypatch.setattr(clean, "ROWS", 100)
+    shares = trends.user_genre_affinity(spark, root)
+    assert "RepartitionByExpression [user_id" in shares._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[0]
+    assert sorted(map(tuple, shares.collect())) == expected
