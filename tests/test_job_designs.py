@@ -9,7 +9,7 @@ from conftest import data_root
 from reelrank.operators import als, clean, content
 from reelrank.operators.history import point_in_time_means
 from reelrank.plans import evaluation, modelling, serving, trends
-from reelrank.sources import sinks
+from reelrank.sources import sinks, tables
 
 
 def test_als_blocks_do_not_follow_the_input(spark):
@@ -92,15 +92,23 @@ def test_users_meet_genre_sets_in_many_tasks(spark):
     assert any("RepartitionByExpression [user_id" in x and x.endswith(f"], {tasks}") for x in plan.splitlines())
 
 
-def test_a_comparison_for_users_cleans_the_ratings_once(spark):
-    files = evaluation.compare_for_users(spark, data_root("sf0.001")).inputFiles()
+def _small_tables(spark, root: str) -> str:
+    ratings = [(u, i, 1.0 + (u * i) % 5, 1000 * (u + i)) for u in range(30) for i in range(20)]
+    spark.createDataFrame(ratings, tables.RATINGS_SCHEMA).write.parquet(f"{root}/ratings.parquet")
+    movies = [(i, f"Film {i}", ("Drama", "Drama|War", None)[i % 3]) for i in range(18)]
+    spark.createDataFrame(movies, tables.MOVIES_SCHEMA).write.parquet(f"{root}/movies.parquet")
+    return root
+
+
+def test_a_comparison_for_users_cleans_the_ratings_once(spark, tmp_path):
+    files = evaluation.compare_for_users(spark, _small_tables(spark, str(tmp_path))).inputFiles()
     assert files and not any("ratings.parquet" in f for f in files)
 
 
-def test_genre_shares_of_large_tables_are_counted_in_more_tasks(spark, monkeypatch):
-    root = data_root("sf0.001")
+def test_genre_shares_of_large_tables_are_counted_in_more_tasks(spark, monkeypatch, tmp_path):
+    root = _small_tables(spark, str(tmp_path))
     expected = sorted(map(tuple, trends.user_genre_affinity(spark, root).collect()))
-    monkeypatch.setattr(clean, "ROWS", 100)
+    monkeypatch.setattr(clean, "ROWS", 5)
     shares = trends.user_genre_affinity(spark, root)
     assert "RepartitionByExpression [user_id" in shares._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[0]
     assert sorted(map(tuple, shares.collect())) == expected
